@@ -12,6 +12,7 @@ from epipanel.plans import evaluation as ev
 from epipanel.plans import model as md
 from epipanel.plans.panel import FEATURES
 from epipanel.session import new_run_dir
+from epipanel.jobs.panel import TRAINING_SET_CTE
 from epipanel.sources.sinks import write_csv, write_parquet
 
 SPLIT_ORDER = ("entity", "obs_date")
@@ -114,3 +115,61 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     test_rows = fit.training.where(F.col("split") == "test")
     again = md.predict(reloaded, test_rows, ["entity", "obs_date"]).withColumnRenamed("prediction", "reloaded_prediction")
     return fit.predictions.select("entity", "obs_date", "prediction").join(again, ["entity", "obs_date"])
+
+
+# DuckDB statements stating what the jobs above return (tests compare them).
+
+_SPLIT_CTE = """,
+n AS (SELECT count(*) AS n FROM training),
+positioned AS (
+  SELECT t.*, row_number() OVER (ORDER BY {order}) AS position FROM training t
+),
+split AS (
+  SELECT p.*, CASE WHEN position > n.n - CAST(ceil(0.2 * n.n) AS BIGINT) THEN 'test' ELSE 'train' END AS split
+  FROM positioned p, n
+)"""
+
+ORDERED_SPLIT_CTE = TRAINING_SET_CTE + _SPLIT_CTE.format(order="entity, obs_date")
+
+ORDERED_HOLDOUT_SPLIT_SQL = f"WITH {ORDERED_SPLIT_CTE}\nSELECT entity, obs_date, position, split FROM split\n"
+
+TIME_HOLDOUT_SPLIT_SQL = ("WITH " + TRAINING_SET_CTE + _SPLIT_CTE.format(order="obs_date, entity")
+                          + "\nSELECT entity, obs_date, position, split FROM split\n")
+
+SCALER_STATISTICS_SQL = f"""
+WITH {ORDERED_SPLIT_CTE},
+long AS (
+  UNPIVOT (SELECT * EXCLUDE (entity, obs_date, label, position, split) FROM split WHERE split = 'train')
+  ON COLUMNS(*) INTO NAME feature VALUE v
+)
+SELECT feature, avg(CAST(v AS DOUBLE)) AS mean, stddev_pop(CAST(v AS DOUBLE)) AS std,
+       CASE WHEN stddev_pop(CAST(v AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST(v AS DOUBLE)) END AS scale
+FROM long GROUP BY feature
+"""
+
+SCALED_TRAINING_SET_SQL = f"""
+WITH {ORDERED_SPLIT_CTE},
+long AS (
+  UNPIVOT (SELECT * EXCLUDE (label, position) REPLACE (
+             {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in ["lag_2", "lag_4", "lag_7", "mes", "dia_da_semana"])})
+           FROM split)
+  ON COLUMNS(* EXCLUDE (entity, obs_date, split)) INTO NAME feature VALUE v
+),
+stats AS (
+  SELECT feature, avg(v) AS mean,
+         CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
+  FROM long WHERE split = 'train' GROUP BY feature
+)
+SELECT l.entity, l.obs_date, l.feature, l.split, (l.v - s.mean) / s.scale AS value
+FROM long l JOIN stats s USING (feature)
+"""
+
+BASELINE_HOLDOUT_METRICS_SQL = f"""
+WITH {ORDERED_SPLIT_CTE},
+t AS (SELECT label AS y, CAST(lag_2 AS DOUBLE) AS p FROM split WHERE split = 'test')
+SELECT count(*) AS n_test, sqrt(avg((y - p) * (y - p))) AS rmse,
+       CASE WHEN sum((y - (SELECT avg(y) FROM t)) ^ 2) = 0
+            THEN CASE WHEN sum((y - p) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) ^ 2) / sum((y - (SELECT avg(y) FROM t)) ^ 2) END AS r2
+FROM t
+"""

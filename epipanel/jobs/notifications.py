@@ -267,3 +267,19 @@ SELECT c.uf, c.month, c.cases, p.population,
             ELSE c.cases * 100000.0 / p.population END AS incidence_per_100k
 FROM c LEFT JOIN pop p USING (uf)
 """
+
+
+# Arrival cut-offs of the repeated incremental runs; the last one covers every line.
+INCREMENTAL_CUTOFFS = ["2023-01-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00", "9999-12-31 23:59:59"]
+
+
+def incremental_notification_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed in runs by arrival time, upserting the current table; the last run covers all lines."""
+    from epipanel.streaming.incremental import notification_load
+
+    state = new_run_dir(spark, "incremental_notification_load")
+    lines = _lines(spark, tables_dir)
+    current = None
+    for cutoff in INCREMENTAL_CUTOFFS:
+        current = notification_load(spark, lines, state, cutoff)
+    return current

@@ -9,6 +9,10 @@ from epipanel.plans import notifications as nt
 from epipanel.plans import panel as pn
 from epipanel.plans import weather as wt
 from epipanel.session import new_run_dir
+from epipanel.jobs.notifications import VALID_LINES_CTE
+from epipanel.jobs.weather import CLEAN_ATTRIBUTES_CTE, SMOOTHED_WEATHER_CTE, TYPED_READINGS_CTE
+from epipanel.plans.attributes import INDICATORS as _IND
+from epipanel.plans.weather import MEAN_COLUMNS as _MEANS
 from epipanel.sources.sinks import write_csv, write_parquet
 from epipanel.sources.tables import read_table
 
@@ -48,3 +52,60 @@ def unmatched_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pn.case_weather_correlation(build_panel(spark, tables_dir))
+
+
+# DuckDB statements stating what the jobs above return (tests compare them).
+
+PANEL_CTE = SMOOTHED_WEATHER_CTE + "," + VALID_LINES_CTE + "," + CLEAN_ATTRIBUTES_CTE + """,
+counts AS (SELECT entity, obs_date, count(*) AS cases FROM valid GROUP BY entity, obs_date),
+attr1 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY codigo_ibge) AS rn FROM attrs) WHERE rn = 1
+),
+panel AS (
+  SELECT s.entity, s.obs_date, CAST(coalesce(c.cases, 0) AS BIGINT) AS cases,
+         """ + ", ".join(f"coalesce(s.{m}, 0.0) AS {m}" for m in _MEANS) + """,
+         """ + ", ".join(f"coalesce(a.{c}, 0.0) AS {c}" for c in _IND) + """
+  FROM smoothed s
+  LEFT JOIN counts c ON c.entity = s.entity AND c.obs_date = s.obs_date
+  LEFT JOIN attr1 a ON a.entity = s.entity
+)"""
+
+TRAINING_SET_CTE = PANEL_CTE + """,
+feats AS (
+  SELECT entity, obs_date, """ + ", ".join(_MEANS + _IND) + """,
+         lag(cases, 2) OVER w AS lag_2, lag(cases, 4) OVER w AS lag_4, lag(cases, 7) OVER w AS lag_7,
+         CAST(month(obs_date) AS INTEGER) AS mes, CAST(isodow(obs_date) - 1 AS INTEGER) AS dia_da_semana,
+         sin(2 * pi() * month(obs_date) / 12) AS sin_mes, cos(2 * pi() * month(obs_date) / 12) AS cos_mes,
+         CAST(lead(cases, 1) OVER w AS DOUBLE) AS label
+  FROM panel
+  WINDOW w AS (PARTITION BY entity ORDER BY obs_date)
+),
+training AS (SELECT * FROM feats WHERE lag_7 IS NOT NULL AND label IS NOT NULL)"""
+
+BUILD_PANEL_SQL = f"WITH {PANEL_CTE}\nSELECT * FROM panel\n"
+
+PANEL_SHAPE_SQL = f"WITH {PANEL_CTE}\nSELECT count(*) AS n_rows, 22 AS n_columns FROM panel\n"
+
+BUILD_TRAINING_SET_SQL = f"WITH {TRAINING_SET_CTE}\nSELECT * FROM training\n"
+
+CASE_WEATHER_CORRELATION_SQL = f"""
+WITH {PANEL_CTE}
+SELECT entity, count(*) AS n_rows,
+       CASE WHEN count(*) >= 2 AND var_pop(cases) > 0 AND var_pop(temp_mean_c_ma7) > 0
+            THEN covar_pop(cases, temp_mean_c_ma7) / (sqrt(var_pop(cases)) * sqrt(var_pop(temp_mean_c_ma7))) END AS corr
+FROM panel GROUP BY entity
+"""
+
+UNMATCHED_CASE_COUNTS_SQL = f"""
+WITH {VALID_LINES_CTE}, {TYPED_READINGS_CTE.strip()},
+days AS (SELECT DISTINCT entity, obs_date FROM typed),
+ents AS (SELECT DISTINCT entity FROM typed)
+SELECT v.entity, count(*) AS cases_total,
+       CAST(sum(CASE WHEN d.entity IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS cases_unmatched,
+       bool_or(e.entity IS NOT NULL) AS has_weather
+FROM valid v
+LEFT JOIN days d ON d.entity = v.entity AND d.obs_date = v.obs_date
+LEFT JOIN ents e ON e.entity = v.entity
+GROUP BY v.entity
+"""
