@@ -25,9 +25,13 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters trimmed from codes and cells.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.trim(col_(c), F.lit(WHITE_SPACE))
 
 
 def parse_compact_date(c: Column | str) -> Column:

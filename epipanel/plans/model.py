@@ -34,6 +34,11 @@ class ForestParams:
     max_bins: int = 32
     min_instances_per_node: int = 1
     subsampling_rate: float = 1.0
+    # Memory for split statistics per pass: more nodes are split per pass over the data.
+    max_memory_mb: int = 1024
+    # Keep each row's node ids cached between levels instead of re-walking the trees.
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
 
 
 @dataclass
@@ -64,7 +69,8 @@ def fit_forest(train_scaled: DataFrame, features: Sequence[str], params: ForestP
         numTrees=params.num_trees, seed=params.seed, maxDepth=params.max_depth,
         maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=params.subsampling_rate,
-        impurity="variance",
+        impurity="variance", maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids, checkpointInterval=params.checkpoint_interval,
     )
     data = assembler(features).transform(train_scaled).select("features", label)
     return rf.fit(data)
@@ -86,13 +92,20 @@ def importance_ranking(spark: SparkSession, forest: RandomForestRegressionModel,
                                  "feature string, importance double, rank int")
 
 
-def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    bundle.forest.write().overwrite().save(f"{path}/forest")
-    spark.createDataFrame([(f, m, s) for f, (m, s) in bundle.stats.items()],
-                          "feature string, mean double, scale double").coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
-    spark.createDataFrame([(i + 1, f) for i, f in enumerate(bundle.features)],
-                          "position int, feature string").coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
-    if bundle.ranking is not None:
+def save_bundle(spark: SparkSession, bundle: Bundle, path: str, parts: Sequence[str] = BUNDLE_PARTS) -> None:
+    """Write the bundle's parts (all four by default) side by side under ``path``.
+
+    The scaler, feature order and ranking are one row per feature.
+    """
+    if "forest" in parts:
+        bundle.forest.write().overwrite().save(f"{path}/forest")
+    if "scaler" in parts:
+        spark.createDataFrame([(f, m, s) for f, (m, s) in bundle.stats.items()],
+                              "feature string, mean double, scale double").coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+    if "features" in parts:
+        spark.createDataFrame([(i + 1, f) for i, f in enumerate(bundle.features)],
+                              "position int, feature string").coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
+    if "ranking" in parts and bundle.ranking is not None:
         bundle.ranking.coalesce(1).write.mode("overwrite").parquet(f"{path}/ranking")
 
 
