@@ -109,3 +109,14 @@ LEFT JOIN days d ON d.entity = v.entity AND d.obs_date = v.obs_date
 LEFT JOIN ents e ON e.entity = v.entity
 GROUP BY v.entity
 """
+
+
+def reference_order_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source job's stacked training table: fills, lags and label across municipalities in file order."""
+    from epipanel.plans.stacked import stacked_panel
+
+    typed = wt.typed_readings(read_table(spark, tables_dir, "weather_readings"))
+    valid = nt.valid_lines(read_table(spark, tables_dir, "case_notifications"))
+    counts = nt.daily_counts(valid, ("source_file", "entity", "obs_date"))
+    attributes = attr.attributes_by_entity(read_table(spark, tables_dir, "municipalities"))
+    return stacked_panel(typed, counts, attributes)

@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from epipanel.operators.joins import bounded_broadcast
 
 
-def ordered_positions(df: DataFrame, lead: str, tie: str, out: str = "position",
+def ordered_positions(df: DataFrame, lead: str, tie: str | list[str], out: str = "position",
                       max_groups: int = 1_000_000) -> DataFrame:
-    """Add the 1-based position of each row in (lead, tie) order.
+    """Add the 1-based position of each row in (lead, *tie) order.
 
-    ``(lead, tie)`` must be unique.  ``max_groups`` bounds the per-group
+    ``(lead, *tie)`` must be unique.  ``max_groups`` bounds the per-group
     count table that is broadcast back to the rows.
     """
+    ties = [tie] if isinstance(tie, str) else list(tie)
     counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(lead, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(lead).orderBy(tie)
+    within = Window.partitionBy(lead).orderBy(*ties)
     ranked = df.withColumn("__rn", F.row_number().over(within))
     joined = ranked.join(bounded_broadcast(offsets, max_groups), lead)
     return joined.withColumn(out, (F.col("__offset") + F.col("__rn")).cast("bigint")).drop("__offset", "__rn")
