@@ -119,4 +119,5 @@ def reference_order_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = nt.valid_lines(read_table(spark, tables_dir, "case_notifications"))
     counts = nt.daily_counts(valid, ("source_file", "entity", "obs_date"))
     attributes = attr.attributes_by_entity(read_table(spark, tables_dir, "municipalities"))
-    return stacked_panel(typed, counts, attributes)
+    run = new_run_dir(spark, "reference_order_panel")
+    return write_parquet(stacked_panel(typed, counts, attributes, run), f"{run}/stacked_panel")

@@ -52,3 +52,17 @@ def test_stacked_panel_matches_brute_force(spark, sf_small):
     for c in ["lag_2", "lag_4", "lag_7", "label", *MEAN_COLUMNS, "saneamento_pct"]:
         for a, b in zip(got[c], exp[c]):
             assert math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9), c
+
+
+def test_small_blocks_give_same_panel(spark, sf_small, monkeypatch):
+    from epipanel.plans import stacked
+
+    monkeypatch.setattr(stacked, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(stacked.per_file_means, "__defaults__", (16,))
+    monkeypatch.setattr(stacked.fill_stacked, "__defaults__", (16,))
+    got = reference_order_panel(spark, sf_small).toPandas().sort_values("position").reset_index(drop=True)
+    exp = brute_force(spark, sf_small).reset_index(drop=True)
+    assert len(got) == len(exp)
+    for c in ["lag_7", "label", *MEAN_COLUMNS]:
+        for a, b in zip(got[c], exp[c]):
+            assert math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9), c
