@@ -50,9 +50,13 @@ def _split_rows(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
 
 
 def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-feature statistics of the train rows, stored as the scaler part of a model bundle."""
     run = new_run_dir(spark, "scaler_statistics")
     rows = _split_rows(spark, tables_dir, run)
-    return ev.scaler_statistics(rows.where(F.col("split") == "train"), FEATURES)
+    stats = write_parquet(ev.scaler_statistics(rows.where(F.col("split") == "train"), FEATURES), f"{run}/statistics")
+    md.save_bundle(spark, md.Bundle(forest=None, stats=ev.collect_stats(stats), features=list(FEATURES)),
+                   f"{run}/bundle", parts=["scaler", "features"])
+    return stats
 
 
 def scaled_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ _NUMBER = r"TRY_CAST(NULLIF(regexp_extract(replace(CAST({c} AS VARCHAR), ',', '.
 
 
 def _finite(x: str) -> str:
-    return f"CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN 0.0 ELSE {x} END"
+    return f"CASE WHEN {x} IS NULL OR NOT isfinite({x}) THEN 0.0 ELSE {x} END"
 
 
 CLEAN_ATTRIBUTES_CTE = """
