@@ -88,28 +88,44 @@ def top_municipalities_by_month(spark: SparkSession, tables_dir: str) -> DataFra
     return nt.top_entities_by_month(nt.valid_lines(_lines(spark, tables_dir)))
 
 
-def monthly_incidence_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly cases per state and per 100,000 inhabitants.
+def _incidence_by_state(spark: SparkSession, tables_dir: str, period) -> DataFrame:
+    """Cases per state and period, and per 100,000 inhabitants of the state.
 
-    Lines are first reduced to (entity, month) counts, so the join to the
+    Lines are first reduced to (entity, period) counts, so the join to the
     municipality states sees one row per key rather than one per line.
     """
-    from epipanel.functions.calendar import month_start
     from epipanel.operators.joins import bounded_broadcast
 
     munis = read_table(spark, tables_dir, "municipalities")
     valid = nt.valid_lines(_lines(spark, tables_dir))
-    per_month = valid.groupBy("entity", month_start("obs_date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    per_period = valid.groupBy("entity", period("obs_date").alias("period")).agg(F.count(F.lit(1)).alias("n"))
     states = bounded_broadcast(attr.state_of_entity(munis), attr.MAX_ATTRIBUTE_ROWS)
-    by_state = per_month.join(states, "entity").groupBy("uf", "month").agg(F.sum("n").alias("cases"))
-    pop = attr.state_population(munis)
-    j = by_state.join(pop, "uf", "left")
+    by_state = per_period.join(states, "entity").groupBy("uf", "period").agg(F.sum("n").alias("cases"))
+    j = by_state.join(attr.state_population(munis), "uf", "left")
     rate = F.when(F.col("population").isNull() | (F.col("population") == 0), F.lit(None).cast("double")) \
         .otherwise(F.col("cases") * F.lit(100000.0) / F.col("population"))
-    return j.select("uf", "month", F.col("cases").cast("bigint"), F.col("population").cast("bigint"),
+    return j.select("uf", "period", F.col("cases").cast("bigint"), F.col("population").cast("bigint"),
                     rate.alias("incidence_per_100k"))
 
 
+def monthly_incidence_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from epipanel.functions.calendar import month_start
+
+    return _incidence_by_state(spark, tables_dir, month_start).withColumnRenamed("period", "month")
+
+
+def weekly_incidence_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per state and Monday-starting week, and per 100,000 inhabitants."""
+    from epipanel.functions.calendar import week_start
+
+    return _incidence_by_state(spark, tables_dir, week_start).withColumnRenamed("period", "week_start")
+
+
+def classification_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current notifications per month split by final classification."""
+    return nt.classification_by_month(nt.current_versions(_lines(spark, tables_dir)))
+
+
 # DuckDB statements stating what the jobs above return, over the raw tables
 # registered as views under their own names.  Tests compare each job with its
 # statement.
@@ -283,3 +299,25 @@ def incremental_notification_load(spark: SparkSession, tables_dir: str) -> DataF
     for cutoff in INCREMENTAL_CUTOFFS:
         current = notification_load(spark, lines, state, cutoff)
     return current
+
+
+WEEKLY_INCIDENCE_BY_STATE_SQL = MONTHLY_INCIDENCE_BY_STATE_SQL.replace(
+    "CAST(date_trunc('month', v.obs_date) AS DATE) AS month",
+    "CAST(v.obs_date - CAST(isodow(v.obs_date) - 1 AS INTEGER) AS DATE) AS week_start").replace(
+    "SELECT c.uf, c.month,", "SELECT c.uf, c.week_start,")
+
+CLASSIFICATION_BY_MONTH_SQL = UPSERT_NOTIFICATIONS_SQL.join(["WITH current AS (", r"""),
+cur AS (
+  SELECT CAST(try_strptime(dt_notific, '%Y%m%d') AS DATE) AS obs_date,
+         regexp_replace(classi_fin, '^\s+|\s+$', '', 'g') AS c
+  FROM current
+  WHERE regexp_full_match(dt_notific, '[0-9]{8}') AND try_strptime(dt_notific, '%Y%m%d') IS NOT NULL
+    AND regexp_replace(id_municip, '^\s+|\s+$', '', 'g') <> ''
+)
+SELECT CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS n_notifications,
+       CAST(count(*) FILTER (WHERE c IN ('10', '11', '12')) AS BIGINT) AS n_confirmed,
+       CAST(count(*) FILTER (WHERE c IN ('5')) AS BIGINT) AS n_discarded,
+       CAST(count(*) FILTER (WHERE c IN ('8')) AS BIGINT) AS n_open,
+       CAST(count(*) FILTER (WHERE c IS NULL OR c NOT IN ('10', '11', '12', '5', '8')) AS BIGINT) AS n_unclassified
+FROM cur GROUP BY 1
+"""])

@@ -26,6 +26,11 @@ LINE_COLUMNS = ["nu_notific", "source_file", "dt_notific", "dt_sin_pri", "id_mun
 BAD_DATE = "bad_date"
 MISSING_MUNICIPALITY = "missing_municipality"
 
+# Final classification codes of a notification: confirmed kinds, discarded, still open.
+CONFIRMED_CODES = ["10", "11", "12"]
+DISCARDED_CODES = ["5"]
+OPEN_CODES = ["8"]
+
 # Precedence of versions of one notification number, highest first.
 VERSION_PRECEDENCE = ["received_at", "source_file", "classi_fin", "obs"]
 
@@ -187,3 +192,21 @@ def top_entities_by_month(valid: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("month").orderBy(F.col("cases").desc(), F.col("entity").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("month", "rank", "entity", "cases")
+
+
+def classification_by_month(current: DataFrame) -> DataFrame:
+    """Current versions of valid notifications per notification month, by final classification.
+
+    Counting the latest version of each number (not every delivered line)
+    gives the confirmed, discarded and open totals as they stand now.
+    """
+    v = valid_lines(current).select(month_start("obs_date").alias("month"), strip_space("classi_fin").alias("c"))
+    return v.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_notifications"),
+        F.sum(F.col("c").isin(CONFIRMED_CODES).cast("bigint")).alias("n_confirmed"),
+        F.sum(F.col("c").isin(DISCARDED_CODES).cast("bigint")).alias("n_discarded"),
+        F.sum(F.col("c").isin(OPEN_CODES).cast("bigint")).alias("n_open"),
+    ).select("month", "n_notifications", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                           for c in ["n_confirmed", "n_discarded", "n_open"]],
+             (F.col("n_notifications") - F.coalesce("n_confirmed", F.lit(0)) - F.coalesce("n_discarded", F.lit(0))
+              - F.coalesce("n_open", F.lit(0))).cast("bigint").alias("n_unclassified"))

@@ -27,6 +27,8 @@ CASES = [
     (notification_jobs, "onset_to_notification_delay"),
     (notification_jobs, "top_municipalities_by_month"),
     (notification_jobs, "monthly_incidence_by_state"),
+    (notification_jobs, "weekly_incidence_by_state"),
+    (notification_jobs, "classification_by_month"),
     (weather_jobs, "ingest_weather"),
     (weather_jobs, "trailing_weather_means"),
     (weather_jobs, "smoothed_weather"),
