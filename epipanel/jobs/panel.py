@@ -17,19 +17,26 @@ from epipanel.sources.sinks import write_csv, write_parquet
 from epipanel.sources.tables import read_table
 
 
+def panel_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(smoothed weather, daily counts, attributes by entity) as lazy plans over the feed tables."""
+    counts = nt.daily_counts(nt.valid_lines(read_table(spark, tables_dir, "case_notifications")))
+    smooth = wt.smoothed(wt.daily_readings(wt.typed_readings(read_table(spark, tables_dir, "weather_readings"))))
+    attributes = attr.attributes_by_entity(read_table(spark, tables_dir, "municipalities"))
+    return smooth, counts, attributes
+
+
 def write_panel_tables(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     """Write the daily counts, the smoothed weather and the panel (delimited text with a header)."""
-    counts = write_parquet(nt.daily_counts(nt.valid_lines(read_table(spark, tables_dir, "case_notifications"))),
-                           f"{run}/daily_counts")
-    smooth = write_parquet(wt.smoothed(wt.daily_readings(wt.typed_readings(
-        read_table(spark, tables_dir, "weather_readings")))), f"{run}/smoothed_weather")
-    attributes = attr.attributes_by_entity(read_table(spark, tables_dir, "municipalities"))
+    smooth, counts, attributes = panel_inputs(spark, tables_dir)
+    counts = write_parquet(counts, f"{run}/daily_counts")
+    smooth = write_parquet(smooth, f"{run}/smoothed_weather")
     return write_csv(pn.join_panel(smooth, counts, attributes), f"{run}/panel")
 
 
 def write_training_table(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    panel = write_panel_tables(spark, tables_dir, run)
-    return write_parquet(pn.training_set(panel), f"{run}/training_set")
+    """Write the training set, built in one plan from the feed tables."""
+    smooth, counts, attributes = panel_inputs(spark, tables_dir)
+    return write_parquet(pn.training_set(pn.join_panel(smooth, counts, attributes)), f"{run}/training_set")
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
