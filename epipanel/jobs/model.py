@@ -13,7 +13,7 @@ from epipanel.plans import model as md
 from epipanel.plans.panel import FEATURES
 from epipanel.session import new_run_dir
 from epipanel.jobs.panel import TRAINING_SET_CTE
-from epipanel.sources.sinks import write_csv, write_parquet
+from epipanel.sources.sinks import write_parquet, write_predictions
 
 SPLIT_ORDER = ("entity", "obs_date")
 TIME_ORDER = ("obs_date", "entity")
@@ -84,7 +84,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str, run: str | None = None,
     md.save_bundle(spark, bundle, bundle_path)
     test_rows = rows.where(F.col("split") == "test")
     preds = md.predict(bundle, test_rows, ["entity", "obs_date", "position", "label"])
-    preds = write_csv(preds, f"{run}/predictions", sep=",")
+    preds = write_predictions(preds, f"{run}/predictions")
     return Fitted(run, rows, rows.select("entity", "obs_date", "position", "split"), bundle, preds, bundle_path)
 
 

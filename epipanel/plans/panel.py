@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import calendar_columns
+from epipanel.operators.columns import drop_incomplete, fill_missing_counts
 from epipanel.operators.joins import bounded_broadcast
 from epipanel.operators.windows import lag_columns, lead_columns
 from epipanel.plans.attributes import INDICATORS, MAX_ATTRIBUTE_ROWS
@@ -36,7 +37,7 @@ def join_panel(smoothed: DataFrame, counts: DataFrame, attributes: DataFrame) ->
                       .join(bounded_broadcast(attributes, MAX_ATTRIBUTE_ROWS), "entity", "left"))
     return joined.select(
         "entity", "obs_date",
-        F.coalesce(F.col("cases"), F.lit(0)).cast("bigint").alias("cases"),
+        fill_missing_counts("cases"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MEAN_COLUMNS],
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in INDICATORS],
     )
@@ -50,7 +51,7 @@ def training_set(panel: DataFrame) -> DataFrame:
         *calendar_columns("obs_date"),
         *[c.cast("double").alias("label") for c in lead_columns("cases", ["entity"], ["obs_date"], 1)],
     )
-    return feats.na.drop("any").select(*TRAINING_COLUMNS)
+    return drop_incomplete(feats).select(*TRAINING_COLUMNS)
 
 
 def shape(df: DataFrame) -> DataFrame:

@@ -20,3 +20,17 @@ def write_csv(df: DataFrame, path: str, sep: str = ";") -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";") -> DataFrame:
     """Read a delimited table with a header line against a declared schema."""
     return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";") -> DataFrame:
+    """Overwrite a table as Parquet or as delimited text with a header; return it read back."""
+    if fmt == "parquet":
+        return write_parquet(df, path)
+    if fmt == "csv":
+        return write_csv(df, path, sep)
+    raise ValueError(f"unknown table format {fmt!r}")
+
+
+def write_predictions(df: DataFrame, path: str) -> DataFrame:
+    """The predictions file: comma-separated with a header, keys kept."""
+    return write_csv(df, path, sep=",")

@@ -57,3 +57,13 @@ def test_panel_csv_round_trip(spark, tmp_path):
     back = write_csv(df, str(tmp_path / "panel"))
     assert back.collect() == df.collect()
     assert back.where(F.col("x") == 0.1 + 0.2).count() == 1
+
+
+def test_panel_scan_reads_written_panel(spark, sf_small):
+    from epipanel.jobs.panel import build_panel
+    from epipanel.sources.feeds import scan_panel
+
+    panel = build_panel(spark, sf_small)
+    path = panel.inputFiles()[0].rsplit("/", 1)[0]
+    again = scan_panel(spark, path)
+    assert again.columns == panel.columns and again.exceptAll(panel).count() == 0
