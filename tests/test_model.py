@@ -74,3 +74,16 @@ def test_train_and_evaluate_on_tables(spark, sf_small):
     fit = fit_and_score(spark, sf_small)
     lo, hi = md.label_range(fit.training.where(F.col("split") == "train"))
     assert fit.predictions.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
+
+
+def test_single_reply_depends_on_entity_and_yesterday_only(spark, sf_small):
+    from epipanel.jobs.requests import reference_single_request_reply
+    from epipanel.sources.tables import read_table
+
+    replies = reference_single_request_reply(spark, sf_small)
+    d1 = read_table(spark, sf_small, "forecast_requests").select(
+        "request_id", F.trim(F.col("recent_cases")[0]).cast("bigint").alias("d1"))
+    groups = replies.join(d1, "request_id").groupBy("entity", "d1").agg(
+        F.countDistinct("reply").alias("n_replies"))
+    assert replies.count() > 0
+    assert groups.where(F.col("n_replies") > 1).count() == 0
