@@ -119,7 +119,7 @@ GROUP BY v.entity
 
 
 def reference_order_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source job's stacked training table: fills, lags and label across municipalities in file order."""
+    """The stacked training table: fills, lags and label across municipalities in file order, for parity checks."""
     from epipanel.plans.stacked import stacked_panel
 
     typed = wt.typed_readings(read_table(spark, tables_dir, "weather_readings"))

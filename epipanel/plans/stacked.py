@@ -1,11 +1,11 @@
-"""The source job's stacked panel, reproduced for parity checks.
+"""The stacked panel, for parity checks against single-machine outputs that stack files first.
 
-The source job smooths each weather file on its own (windows restart per
-file), stacks the files in listing order, back-fills and then forward-fills
-the whole stacked table (so gaps are filled across municipalities), joins
-the per-file notification counts without merging a key across files (a key
-found in two files duplicates its row), and takes lags and the next-day
-label over the whole stacked table in that order.
+In the stacked layout each weather file is smoothed on its own (windows
+restart per file), the files are stacked in listing order, the whole stacked
+table is back-filled and then forward-filled (so gaps are filled across
+municipalities), the per-file notification counts are joined without merging
+a key across files (a key found in two files duplicates its row), and lags
+and the next-day label are taken over the whole stacked table in that order.
 
 Here listing order is file-name order and rows keep their line order.  The
 global order never passes through one task, even when one file holds a
@@ -76,7 +76,7 @@ def fill_stacked(df: DataFrame, cols: list[str], size: int = BLOCK_ROWS) -> Data
 
 def stacked_panel(typed_lines: DataFrame, counts_by_file: DataFrame, attributes: DataFrame,
                   workdir: str) -> DataFrame:
-    """Position-ordered rows as the source job's training table, complete rows only."""
+    """Position-ordered rows of the stacked training table, complete rows only."""
     whole = typed_lines.withColumn("__all", F.lit(0))
     stacked = rank_within(whole, ["__all"], [F.col("file_name").asc(), F.col("line_no").asc()], "row_pos",
                           f"{workdir}/stacked_order").drop("__all")

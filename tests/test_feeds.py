@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from epipanel.sources.feeds import scan_attributes, scan_notifications, scan_readings, scan_request_readings
 
 
+# Every feed file below is made up for the test.
 def write_text(path, lines):
     with open(path, "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
 
 
 def test_notifications_bind_by_name(spark, tmp_path):
-    d = tmp_path / "dengue"
+    d = tmp_path / "notifications"
     d.mkdir()
     write_text(d / "a.csv", ["DT_NOTIFIC,ID_MUNICIP,CS_SEXO", "20240105,317010,F", "20240106,317010,M"])
     write_text(d / "b.csv", ["CS_SEXO,ID_MUNICIP,DT_NOTIFIC", "F,355030,20240107"])

@@ -25,6 +25,7 @@ def write(spark, folder, name, rows):
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
+    # Notification lines, readings, attributes and requests are all made up for the test.
     folder = str(tmp_path_factory.mktemp("tables"))
     lines, n = [], 0
     for d in range(1, 11):

@@ -1,4 +1,4 @@
-"""The stacked source-order panel against a brute-force pandas rendering of the source job."""
+"""The stacked panel against a brute-force pandas rendering of the stacked layout."""
 
 import math
 
