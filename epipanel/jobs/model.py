@@ -30,16 +30,19 @@ class Fitted:
 
 
 def split_table(spark: SparkSession, tables_dir: str, order=SPLIT_ORDER, run: str | None = None) -> DataFrame:
+    """The training set's positions and train/test labels in the given order, written next to the training table."""
     run = run or new_run_dir(spark, "holdout_split")
     training = write_training_table(spark, tables_dir, run)
     return write_parquet(ev.ordered_split(training, order), f"{run}/split")
 
 
 def ordered_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unshuffled 80/20 split in (entity, date) order: the last fifth of rows is the test set."""
     return split_table(spark, tables_dir, SPLIT_ORDER)
 
 
 def time_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unshuffled 80/20 split in (date, entity) order: the latest dates are the test set."""
     return split_table(spark, tables_dir, TIME_ORDER)
 
 
@@ -60,6 +63,7 @@ def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scaled_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature of every training row standardized with the train-row statistics, in long form."""
     run = new_run_dir(spark, "scaled_training_set")
     rows = _split_rows(spark, tables_dir, run)
     stats = write_parquet(ev.scaler_statistics(rows.where(F.col("split") == "train"), FEATURES), f"{run}/scaler")
@@ -67,6 +71,7 @@ def scaled_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE and R-squared of the naive forecast that tomorrow equals the count two days back."""
     run = new_run_dir(spark, "baseline_holdout_metrics")
     rows = _split_rows(spark, tables_dir, run)
     return ev.regression_metrics(ev.baseline_predictions(rows.where(F.col("split") == "test")))
@@ -89,6 +94,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str, run: str | None = None,
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the scaled forest on the train rows, save the bundle and predictions, and report holdout RMSE and R-squared."""
     fit = fit_and_score(spark, tables_dir)
     n_train = fit.split.where(F.col("split") == "train").count()
     m = ev.regression_metrics(fit.predictions)
@@ -97,10 +103,12 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual and predicted next-day count of every holdout row, written as the predictions file."""
     return fit_and_score(spark, tables_dir).predictions.select("entity", "obs_date", "label", "prediction")
 
 
 def feature_importance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the saved forest, ranked from most to least important."""
     fit = fit_and_score(spark, tables_dir)
     return md.load_bundle(spark, fit.bundle_path).ranking.select("feature", "importance", "rank")
 

@@ -28,63 +28,77 @@ def ingest_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected line with its first failing reason (bad_date, then missing_municipality); written as the quarantine table."""
     run = new_run_dir(spark, "quarantine_notifications")
     return write_parquet(nt.quarantine(_lines(spark, tables_dir)), f"{run}/quarantine")
 
 
 def dedupe_notification_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct delivered line (all nine columns equal, nulls equal); written as the de-duplicated line table."""
     run = new_run_dir(spark, "dedupe_notification_lines")
     return write_parquet(nt.distinct_lines(_lines(spark, tables_dir)), f"{run}/lines")
 
 
 def upsert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table: per notification number, the latest version by arrival, then file, classification and remark."""
     run = new_run_dir(spark, "upsert_notifications")
     return write_parquet(nt.current_versions(_lines(spark, tables_dir)), f"{run}/current")
 
 
 def notification_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notification numbers whose classification changed between deliveries, with first and latest classification."""
     return nt.revisions(_lines(spark, tables_dir))
 
 
 def file_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality report per delivery file: lines, numbers, repeated lines, undated and unkeyed lines, arrival range."""
     return nt.file_summary(_lines(spark, tables_dir))
 
 
 def daily_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines per (municipality, day) over all files, repeats counted; written as the daily counts table."""
     run = new_run_dir(spark, "daily_case_counts")
     counts = nt.daily_counts(nt.valid_lines(_lines(spark, tables_dir)))
     return write_parquet(counts, f"{run}/daily_counts")
 
 
 def case_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines per (file, municipality, day): the per-file counts, with no merge of a key across files."""
     return nt.daily_counts(nt.valid_lines(_lines(spark, tables_dir)), ("source_file", "entity", "obs_date"))
 
 
 def weekly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines per municipality and Monday-starting week."""
     return nt.weekly_counts(nt.valid_lines(_lines(spark, tables_dir)))
 
 
 def daily_counts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts as known before the cut-off, next to the final counts, to compare early counts with final ones."""
     return nt.counts_as_of(nt.valid_lines(_lines(spark, tables_dir)), AS_OF_CUTOFF)
 
 
 def late_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per notification week: valid lines that arrived within seven days of their date and those that arrived later."""
     return nt.late_arrivals(nt.valid_lines(_lines(spark, tables_dir)))
 
 
 def reporting_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality: exact line count and approximate p50, p90, p99 of days from notification to arrival."""
     return nt.delay_quantiles(nt.valid_lines(_lines(spark, tables_dir)))
 
 
 def approx_weekly_active_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: exact valid lines and the approximate number of distinct municipalities notifying."""
     return nt.weekly_active_entities(nt.valid_lines(_lines(spark, tables_dir)))
 
 
 def onset_to_notification_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality: lines with an onset date, mean and greatest days from symptom onset to notification."""
     return nt.onset_delay(nt.clean_cases(_lines(spark, tables_dir)))
 
 
 def top_municipalities_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten municipalities with most valid lines in each month, ties by code."""
     return nt.top_entities_by_month(nt.valid_lines(_lines(spark, tables_dir)))
 
 
@@ -109,6 +123,7 @@ def _incidence_by_state(spark: SparkSession, tables_dir: str, period) -> DataFra
 
 
 def monthly_incidence_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per state and month, and per 100,000 inhabitants of the state."""
     from epipanel.functions.calendar import month_start
 
     return _incidence_by_state(spark, tables_dir, month_start).withColumnRenamed("period", "month")

@@ -40,24 +40,29 @@ def write_training_table(spark: SparkSession, tables_dir: str, run: str) -> Data
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipality-by-day panel; writes the daily counts, the smoothed weather and the panel (with a header)."""
     return write_panel_tables(spark, tables_dir, new_run_dir(spark, "build_panel"))
 
 
 def panel_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the built panel."""
     return pn.shape(build_panel(spark, tables_dir))
 
 
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label, lags and calendar features per municipality from the panel, complete rows only; written as a table."""
     return write_training_table(spark, tables_dir, new_run_dir(spark, "build_training_set"))
 
 
 def unmatched_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality: valid cases, cases on days without a reading (lost from the panel), and whether it has readings."""
     valid = nt.valid_lines(read_table(spark, tables_dir, "case_notifications"))
     days = wt.dated_lines(read_table(spark, tables_dir, "weather_readings"))
     return pn.unmatched_cases(valid, days)
 
 
 def case_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality: panel rows and Pearson correlation of cases with the 7-day mean temperature."""
     return pn.case_weather_correlation(build_panel(spark, tables_dir))
 
 

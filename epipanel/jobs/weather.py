@@ -17,49 +17,60 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per non-empty header field of each weather file: raw name, clean name and the measure it feeds."""
     return wt.header_columns(read_table(spark, tables_dir, "weather_files"))
 
 
 def weather_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather files grouped by their ordered clean header names, so each group can be scanned binding columns by name."""
     return wt.file_layouts(read_table(spark, tables_dir, "weather_files"))
 
 
 def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings keyed by municipality and date, one row per dated line; written as the readings table."""
     run = new_run_dir(spark, "ingest_weather")
     return write_parquet(wt.typed_readings(_readings(spark, tables_dir)), f"{run}/readings")
 
 
 def duplicate_weather_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality-days with more than one dated line, how many files they come from, and whether the cells agree."""
     return wt.duplicate_days(_readings(spark, tables_dir))
 
 
 def weather_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage per municipality: first and last reading day, days present, calendar days missing, files."""
     return wt.calendar_gaps(_readings(spark, tables_dir))
 
 
 def trailing_weather_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each measure over the previous 7 and 10 reading days of a municipality, current day excluded."""
     return wt.trailing_means(wt.daily_readings(wt.typed_readings(_readings(spark, tables_dir))))
 
 
 def smoothed_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing means with gaps back-filled, then forward-filled, per municipality; written as the smoothed table."""
     run = new_run_dir(spark, "smoothed_weather")
     sm = wt.smoothed(wt.daily_readings(wt.typed_readings(_readings(spark, tables_dir))))
     return write_parquet(sm, f"{run}/smoothed")
 
 
 def weather_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality and month: reading days, mean temperature and total rain."""
     return wt.monthly_summary(wt.daily_readings(wt.typed_readings(_readings(spark, tables_dir))))
 
 
 def ingest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribute table with the join key (code without check digit) and every indicator as a finite number."""
     return attr.clean_attributes(read_table(spark, tables_dir, "municipalities"))
 
 
 def attribute_indicator_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text indicator: rows, nulls, values holding a number, and values the cleaning turns into 0."""
     return attr.indicator_profile(read_table(spark, tables_dir, "municipalities"))
 
 
 def entities_without_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipalities with weather readings but no attribute row, whose indicators become 0 in the panel."""
     days = wt.dated_lines(_readings(spark, tables_dir))
     keys = attr.clean_attributes(read_table(spark, tables_dir, "municipalities"))
     return pn.entities_without_attributes(days, keys)
