@@ -152,11 +152,12 @@ def late_arrivals(valid: DataFrame, within_days: int = 7) -> DataFrame:
     return g.select("week_start", "n_cases", "n_within_7", (F.col("n_cases") - F.col("n_within_7")).alias("n_late"))
 
 
-def delay_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(valid: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p90 and p99 of the reporting delay per entity.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the hot
-    entity is summarised map-side; its rank error is at most n / accuracy.
+    entity is summarised map-side; its rank error is at most n / accuracy,
+    a tenth of the 1 % allowed, while each sketch stays small.
     """
     d = reporting_delay(valid)
     g = d.groupBy("entity").agg(

@@ -12,6 +12,7 @@ Invalid lines go to a quarantine table through the exactly-once file sink.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,11 +61,50 @@ def run_available(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
         q.awaitTermination()
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("entity", "obs_date").agg(F.max(F.struct("batch_id", "cases")).alias("b"))
+    return best.select("entity", "obs_date", F.col("b.batch_id").alias("batch_id"), F.col("b.cases").alias("cases"))
+
+
+def _snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last micro-batch it covers (-1 when none)."""
+    try:
+        snaps = spark.read.parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return spark.read.parquet(f"{out_dir}/snapshots/upto={upto}"), int(upto)
+
+
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts table: for each key, the value written by the newest micro-batch."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    best = updates.groupBy("entity", "obs_date").agg(F.max(F.struct("batch_id", "cases")).alias("b"))
-    return best.select("entity", "obs_date", F.col("b.cases").alias("cases"))
+    """The counts table: for each key, the value written by the newest micro-batch.
+
+    Reads the newest snapshot (if any) and only the updates written after it.
+    """
+    snap, upto = _snapshot(spark, out_dir)
+    updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") > upto)
+    rows = updates if snap is None else snap.select("entity", "obs_date", "batch_id", "cases").unionByName(updates)
+    return _latest(rows).select("entity", "obs_date", "cases")
+
+
+def compact(spark: SparkSession, out_dir: str) -> int:
+    """Write a snapshot of the current counts covering every micro-batch written so far.
+
+    Readers then skip the update folders the snapshot covers.  A snapshot
+    is only ever added, named by the last batch it covers, so a compaction
+    that stops half-way leaves the previous snapshot in force.
+    """
+    snap, upto = _snapshot(spark, out_dir)
+    updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") > upto)
+    last = updates.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return upto
+    rows = updates if snap is None else snap.select("entity", "obs_date", "batch_id", "cases").unionByName(updates)
+    _latest(rows.where(F.col("batch_id") <= last)).write.mode("overwrite").parquet(
+        f"{out_dir}/snapshots/upto={last}")
+    return int(last)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
