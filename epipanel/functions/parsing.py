@@ -82,8 +82,20 @@ def integer_value(c: Column | str) -> Column:
 
 
 def drop_check_digit(c: Column | str) -> Column:
-    """Floor-divide a 7-digit municipality code by 10 and give it as decimal text."""
-    return F.floor(col_(c).cast("decimal(38,0)") / 10).cast("decimal(38,0)").cast("string")
+    """Floor-divide an integer code (bigint or integer text) by 10 and give it as decimal text.
+
+    For a non-negative code this drops the last digit of the digit string,
+    so codes of any length work without overflow.  A negative code rounds
+    towards minus infinity, as floor division does.
+    """
+    t = col_(c).cast("string")
+    digits = F.regexp_replace(F.regexp_replace(t, r"^[+-]", ""), r"^0+(?=[0-9])", "")
+    head = F.when(F.length(digits) > 1, digits.substr(F.lit(1), F.length(digits) - 1)).otherwise(F.lit("0"))
+    last = digits.substr(F.length(digits), F.lit(1))
+    up = (head.try_cast("decimal(38,0)") + F.lit(1)).cast("string")
+    negative = F.when(digits == "0", F.lit("0")).when(last == "0", F.concat(F.lit("-"), head)) \
+        .otherwise(F.concat(F.lit("-"), up))
+    return F.when(t.isNull(), F.lit(None).cast("string")).when(t.startswith("-"), negative).otherwise(head)
 
 
 def key_from_file_name(c: Column | str) -> Column:

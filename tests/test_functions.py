@@ -57,8 +57,10 @@ def test_parse_iso_date(spark):
 
 
 def test_drop_check_digit(spark):
-    df = one_col(spark, [3170107, 1234567, 317010], "bigint")
-    assert column(df, drop_check_digit("v")) == ["317010", "123456", "31701"]
+    df = one_col(spark, [3170107, 1234567, 317010, -15, None], "bigint")
+    assert column(df, drop_check_digit("v")) == ["317010", "123456", "31701", "-2", None]
+    texts = ["+3170107", "0317010", "-0", "-10", "-5", "7", "1" * 40]
+    assert column(one_col(spark, texts), drop_check_digit("v")) == [str(int(t) // 10) for t in texts]
 
 
 def test_parse_decimal(spark):
