@@ -185,3 +185,42 @@ SELECT count(*) AS n_test, sqrt(avg((y - p) * (y - p))) AS rmse,
             ELSE 1 - sum((y - p) ^ 2) / sum((y - (SELECT avg(y) FROM t)) ^ 2) END AS r2
 FROM t
 """
+
+
+# Number of most recent months used as backtest origins.
+BACKTEST_ORIGINS = 3
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling-origin evaluation: for each of the latest months, train on all earlier days and score that month.
+
+    One row per origin month with the forest's and the naive lag-2 forecast's
+    RMSE and R-squared on that month, so model quality can be followed over
+    time instead of on one fixed holdout.
+    """
+    from epipanel.functions.calendar import month_start
+
+    run = new_run_dir(spark, "forecast_backtest")
+    training = write_training_table(spark, tables_dir, run)
+    months = [r[0] for r in training.select(month_start("obs_date").alias("m")).distinct()
+              .orderBy(F.col("m").desc()).limit(BACKTEST_ORIGINS).collect()]
+    results = []
+    for origin in sorted(months):
+        before = training.where(F.col("obs_date") < F.lit(origin))
+        month = training.where(month_start("obs_date") == F.lit(origin))
+        if before.limit(1).count() == 0:
+            continue
+        stats = write_parquet(ev.scaler_statistics(before, FEATURES), f"{run}/origin={origin}/scaler")
+        bundle = md.train(spark, before, FEATURES, stats)
+        preds = write_parquet(md.predict(bundle, month, ["entity", "obs_date", "label"]), f"{run}/origin={origin}/predictions")
+        forest = ev.regression_metrics(preds).select("n_test", "rmse", "r2")
+        naive = ev.regression_metrics(ev.baseline_predictions(month)).select(
+            F.col("rmse").alias("baseline_rmse"), F.col("r2").alias("baseline_r2"))
+        n_train = before.count()
+        results.append(forest.crossJoin(naive).select(
+            F.lit(origin).alias("origin"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "rmse", "r2",
+            "baseline_rmse", "baseline_r2"))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return write_parquet(out, f"{run}/backtest")

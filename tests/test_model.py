@@ -87,3 +87,18 @@ def test_single_reply_depends_on_entity_and_yesterday_only(spark, sf_small):
         F.countDistinct("reply").alias("n_replies"))
     assert replies.count() > 0
     assert groups.where(F.col("n_replies") > 1).count() == 0
+
+
+def test_backtest_counts_match_training_months(spark, sf_small):
+    from epipanel.functions.calendar import month_start
+    from epipanel.jobs.model import BACKTEST_ORIGINS, forecast_backtest
+    from epipanel.jobs.panel import build_training_set
+
+    bt = forecast_backtest(spark, sf_small).collect()
+    training = build_training_set(spark, sf_small)
+    months = sorted(r[0] for r in training.select(month_start("obs_date")).distinct().collect())[-BACKTEST_ORIGINS:]
+    assert [r["origin"] for r in bt] == months
+    for r in bt:
+        assert r["n_test"] == training.where(month_start("obs_date") == F.lit(r["origin"])).count()
+        assert r["n_train"] == training.where(F.col("obs_date") < F.lit(r["origin"])).count()
+        assert r["rmse"] >= 0 and r["r2"] <= 1
