@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import month_start
-from epipanel.functions.names import clean_name_expr, measure_for_raw_name
+from epipanel.functions.names import RAW_DATE_NAME, RAW_MEASURE_NAMES, clean_name, clean_name_expr, measure_for_raw_name
 from epipanel.functions.parsing import key_from_file_name, parse_decimal, parse_iso_date, strip_space
 from epipanel.operators.windows import fill_gaps, trailing_mean_columns
 from epipanel.sources.tables import MEASURES
@@ -52,6 +52,24 @@ def typed_readings(readings: DataFrame) -> DataFrame:
     return typed.where(F.col("obs_date").isNotNull())
 
 
+def readings_from_feed(scanned: DataFrame) -> DataFrame:
+    """Typed readings from scanned weather CSV files (see ``sources.feeds.scan_readings``).
+
+    Clean header names are mapped to the measure columns; a measure missing
+    from a file's header is null for its rows.  Undated lines are dropped.
+    """
+    by_clean = {clean_name(raw): m for raw, m in RAW_MEASURE_NAMES.items()}
+    date_col = clean_name(RAW_DATE_NAME)
+    cells = []
+    for m in MEASURES:
+        src = [c for c in scanned.columns if by_clean.get(c) == m]
+        cells.append(parse_decimal(src[0]).alias(m) if src else F.lit(None).cast("double").alias(m))
+    typed = scanned.select(key_from_file_name("source_file").alias("entity"),
+                           parse_iso_date(date_col).alias("obs_date"),
+                           F.col("source_file").alias("file_name"), *cells)
+    return typed.where(F.col("obs_date").isNotNull())
+
+
 def dated_lines(readings: DataFrame) -> DataFrame:
     """Entity, date and file of lines with a real reading date (no measure parsing)."""
     return (readings.select(key_from_file_name("file_name").alias("entity"),

@@ -68,3 +68,37 @@ def test_panel_scan_reads_written_panel(spark, sf_small):
     path = panel.inputFiles()[0].rsplit("/", 1)[0]
     again = scan_panel(spark, path)
     assert again.columns == panel.columns and again.exceptAll(panel).count() == 0
+
+
+def test_weather_csv_folder_gives_same_readings(spark, sf_small, tmp_path):
+    """Lay the weather tables out as one ';' file per weather file, with its own header, and scan them back."""
+    from epipanel.functions.names import RAW_DATE_NAME, RAW_MEASURE_NAMES
+    from epipanel.plans.weather import readings_from_feed, typed_readings
+    from epipanel.sources.tables import read_table
+
+    files = read_table(spark, sf_small, "weather_files").select("file_name", "header").collect()
+    lines = read_table(spark, sf_small, "weather_readings").toPandas()
+    folder = tmp_path / "climate"
+    folder.mkdir()
+    by_raw = {raw: m for raw, m in RAW_MEASURE_NAMES.items()}
+    for f in files:
+        fields = f["header"].split(";")
+        rows = lines[lines.file_name == f["file_name"]].sort_values("line_no")
+        out = [f["header"]]
+        for _, r in rows.iterrows():
+            cells = []
+            for raw in fields:
+                key = " ".join(raw.split())
+                if key == RAW_DATE_NAME:
+                    cells.append(r["data_medicao"] or "")
+                elif key in by_raw:
+                    v = r[by_raw[key]]
+                    cells.append("" if v is None else v)
+                else:
+                    cells.append("")
+            out.append(";".join(cells))
+        write_text(folder / f["file_name"], out)
+    scanned = readings_from_feed(scan_readings(spark, str(folder / "*.csv")))
+    direct = typed_readings(read_table(spark, sf_small, "weather_readings")).drop("line_no")
+    assert scanned.count() == direct.count()
+    assert scanned.exceptAll(direct).count() == 0 and direct.exceptAll(scanned).count() == 0
