@@ -13,19 +13,22 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from epipanel.jobs import model, notifications, panel, requests, weather
 
 MODULES = (notifications, weather, panel, model, requests)
 
 
 def jobs() -> dict:
-    """Every job of the library: public functions of the job modules taking (spark, tables_dir)."""
+    """Every job of the library: public functions of the job modules taking (spark, tables_dir) to a DataFrame."""
     found = {}
     for mod in MODULES:
         for name, fn in vars(mod).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters) == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 

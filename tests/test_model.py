@@ -102,3 +102,11 @@ def test_backtest_counts_match_training_months(spark, sf_small):
         assert r["n_test"] == training.where(month_start("obs_date") == F.lit(r["origin"])).count()
         assert r["n_train"] == training.where(F.col("obs_date") < F.lit(r["origin"])).count()
         assert r["rmse"] >= 0 and r["r2"] <= 1
+
+
+def test_bundle_roundtrip_job_predicts_the_same(spark, sf_small):
+    from epipanel.jobs.model import model_bundle_roundtrip
+
+    rows = model_bundle_roundtrip(spark, sf_small)
+    assert rows.count() > 0
+    assert rows.where(~F.col("prediction").eqNullSafe(F.col("reloaded_prediction"))).count() == 0
