@@ -46,6 +46,13 @@ def time_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_table(spark, tables_dir, TIME_ORDER)
 
 
+def entity_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """80/20 split by whole municipalities, to measure forecasts for municipalities the model has not seen."""
+    run = new_run_dir(spark, "entity_holdout_split")
+    training = write_training_table(spark, tables_dir, run)
+    return write_parquet(ev.entity_split(training), f"{run}/split")
+
+
 def _split_rows(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     training = write_training_table(spark, tables_dir, run)
     split = write_parquet(ev.ordered_split(training, SPLIT_ORDER), f"{run}/split")

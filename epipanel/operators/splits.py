@@ -47,3 +47,20 @@ def holdout_split(df: DataFrame, lead: str, tie: str, fraction: float = 0.2,
     cut = n - test_size(n, fraction)
     positioned = ordered_positions(df, lead, tie)
     return positioned.withColumn(out, F.when(F.col("position") > F.lit(cut), "test").otherwise("train"))
+
+
+def group_holdout_split(df: DataFrame, group: str, fraction: float = 0.2, out: str = "split",
+                        max_groups: int = 1_000_000) -> DataFrame:
+    """Hold out whole groups: of the g distinct groups, the last ceil(fraction * g) in
+    (xxhash64(group), group) order are 'test', and every row takes its group's label
+    (a null group is one group too).
+
+    The hash order spreads the held-out groups over the key space instead of taking
+    the alphabetically last ones, and it is the same in every run.  Only the table
+    of distinct groups is ranked; it is broadcast back behind the ``max_groups`` bound.
+    """
+    groups = df.select(group).distinct().withColumn("__h", F.xxhash64(group))
+    labels = (holdout_split(groups, "__h", group, fraction, out)
+              .select(F.col(group).alias("__g"), out))
+    joined = df.join(bounded_broadcast(labels, max_groups), df[group].eqNullSafe(F.col("__g")))
+    return joined.drop("__g")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.operators.splits import holdout_split
+from epipanel.operators.splits import group_holdout_split, holdout_split
 
 
 def ordered_split(training: DataFrame, order: Sequence[str] = ("entity", "obs_date"),
@@ -18,6 +18,12 @@ def ordered_split(training: DataFrame, order: Sequence[str] = ("entity", "obs_da
     return holdout_split(keys, lead, tie, fraction).select("entity", "obs_date", "position", "split")
 
 
+def entity_split(training: DataFrame, fraction: float = 0.2) -> DataFrame:
+    """entity, obs_date and split; a fifth of the entities (rounded up) and all their rows are test."""
+    keys = training.select("entity", "obs_date")
+    return group_holdout_split(keys, "entity", fraction).select("entity", "obs_date", "split")
+
+
 def with_split(training: DataFrame, split: DataFrame) -> DataFrame:
     return training.join(split.select("entity", "obs_date", "position", "split"), ["entity", "obs_date"])
 

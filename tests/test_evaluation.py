@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.sql import functions as F
 
 from epipanel.plans.evaluation import collect_stats, regression_metrics, scaled_columns, scaler_statistics
 
@@ -35,3 +36,16 @@ def test_baseline_metrics_law(spark, sf_small):
 
     r = baseline_holdout_metrics(spark, sf_small).first()
     assert r["n_test"] > 0 and r["rmse"] >= 0 and r["r2"] <= 1
+
+
+def test_entity_split_keeps_municipalities_whole(spark, sf_small):
+    from epipanel.jobs.model import entity_holdout_split
+    from epipanel.operators.splits import test_size
+
+    out = entity_holdout_split(spark, sf_small)
+    assert out.columns == ["entity", "obs_date", "split"]
+    per_entity = out.groupBy("entity").agg(F.countDistinct("split").alias("k"),
+                                           F.max(F.col("split") == "test").alias("t")).collect()
+    assert all(r["k"] == 1 for r in per_entity)
+    assert sum(r["t"] for r in per_entity) == test_size(len(per_entity))
+    assert out.count() == out.select("entity", "obs_date").distinct().count()

@@ -118,3 +118,21 @@ def test_holdout_sizes(spark, n, test):
     assert sorted(r["position"] for r in out) == list(range(1, n + 1))
     ordered = sorted(out, key=lambda r: (r["entity"], r["d"]))
     assert [r["position"] for r in ordered] == list(range(1, n + 1))
+
+
+def test_group_holdout_split_matches_brute_force(spark):
+    from epipanel.operators.splits import group_holdout_split, test_size
+
+    rows = [(f"m{i % 7}", d) for i in range(7) for d in range(3)] + [(None, 0), (None, 1), ("m0", 9)]
+    df = spark.createDataFrame(rows, "entity string, d int")
+    out = group_holdout_split(df, "entity").collect()
+    assert len(out) == len(rows)
+    label = {}
+    for r in out:
+        assert label.setdefault(r["entity"], r["split"]) == r["split"]
+    hashes = {r["entity"]: r["h"] for r in
+              df.select("entity").distinct().withColumn("h", F.xxhash64("entity")).collect()}
+    order = sorted(hashes, key=lambda g: (hashes[g], "" if g is None else g))
+    held = set(order[len(order) - test_size(len(order)):])
+    assert {g for g, s in label.items() if s == "test"} == held
+    assert len(held) == 2
