@@ -47,12 +47,15 @@ def deal(docs: DataFrame, total: int, text: str, chunk_bytes: int, apart: Column
     return docs.withColumn("chunk", spread if apart is None else spread * 8 + apart)
 
 
-def ask(chunked: DataFrame, keys_of: Callable, merge: np.ufunc, total_keys: int, shard_keys: int = 4_000_000) -> DataFrame:
+def ask(chunked: DataFrame, keys_of: Callable, merge: np.ufunc, total_keys: int, shard_keys: int = 4_000_000,
+        tally: Callable | None = None) -> DataFrame:
     """For each chunk and shard, the merged values of the keys that the chunk holds.
 
     ``keys_of(table)`` returns the sorted distinct keys of a chunk and their
     values, one array or several.  ``merge`` (such as np.add or np.minimum)
-    joins the values of a key from different chunks.
+    joins the values of a key from different chunks.  ``tally(keys, *merged)``,
+    if given, makes one list of integers over the distinct keys of each shard;
+    it comes in a row of its own, whose chunk is null.
     """
     bits = max(1, -(-total_keys // shard_keys) - 1).bit_length()
     columns = "chunk long, shard long, keys binary, vals array<binary>"
@@ -78,9 +81,14 @@ def ask(chunked: DataFrame, keys_of: Callable, merge: np.ufunc, total_keys: int,
         first = np.flatnonzero(new)
         merged = [merge.reduceat(np.concatenate([unpack(t[k]).astype(np.int64) for t in told])[order], first)[place]
                   for k in range(len(told[0]))]
+        if tally:
+            once = order[first]
+            rows = pa.table({"chunk": pa.array([None], pa.int64()), "shard": table["shard"][:1],
+                             "vals": pa.array([[pack(np.array(tally(keys[once], *(m[once] for m in merged))))]], pa.list_(pa.binary()))})
         cuts = np.cumsum([0, *map(len, asked)])
-        return pa.table({"chunk": table["chunk"], "shard": table["shard"],
-                         "vals": pa.array([[pack(m[a:b]) for m in merged] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.binary()))})
+        told_back = pa.table({"chunk": table["chunk"], "shard": table["shard"],
+                              "vals": pa.array([[pack(m[a:b]) for m in merged] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.binary()))})
+        return pa.concat_tables([told_back, rows]) if tally else told_back
 
     requests = chunked.groupBy("chunk").applyInArrow(request, columns)
     return requests.groupBy("shard").applyInArrow(settle, "chunk long, shard long, vals array<binary>")
