@@ -3,8 +3,9 @@
 Almost all pairs of documents share nothing and lie at distance 1, so distances
 to a few pivots cannot tell them apart.  Regions therefore come first from
 slices of the shingle universe: two sets that differ in at most h shingles
-agree on one of h + 1 slices, so linked documents always meet in a region, and
-strangers hardly ever do.  Within the regions each document then belongs to the
+agree on one of h + 1 slices, so linked documents always meet in a region.
+Shingles that very many documents share stay out of the slices, so strangers
+hardly ever meet.  Within the regions each document then belongs to the
 cell of its nearest pivot.  A document outside the main group of a region
 becomes a pivot of the next round, the triangle inequality keeps those few that
 may lie near it, and rounds go on until every region holds one component.
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from epipanel.llm import lookup
 from epipanel.llm.components import components
-from epipanel.llm.sketch import repeated_keys
-from epipanel.llm.words import Spans, mix, split_words, text_of
+from epipanel.llm.sketch import frequent_keys, repeated_keys
+from epipanel.llm.words import Spans, mix, split_words, text_of, within
 from epipanel.session import new_run_dir
 
 _NODE = np.uint64((1 << 62) - 1)
@@ -43,13 +44,24 @@ def shingle_sets(part, width: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(doc[new], np.arange(len(sizes) + 1))
 
 
+def parities(found: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Four 64-bit words for each set: bit k tells whether an odd number of its shingles fall on k.
+
+    Two sets differ in at least as many shingles as their words differ in bits.
+    """
+    doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    odd = np.bincount(doc * 256 + (mix(found) & np.uint64(255)).astype(np.int64), minlength=256 * (len(at) - 1)) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+
+
 class Slices:
     """Keys on which two sets agree whenever their Jaccard similarity is at least ``percent`` / 100.
 
     Sizes fall into classes.  Sets of a class, and larger ones that may link
-    with it, are cut into more slices than they can have differences.  A set
-    with too many empty slices also gives its first shingles in hash order,
-    enough for two such sets to share one.
+    with it, are cut into more slices than they can have differences.  Common
+    shingles are left out, which cannot add a difference.  A set that leaves
+    too many slices empty also gives its first shingles, rare ones before
+    common ones and then by hash, enough for two such sets to share one.
     """
 
     def __init__(self, percent: int, ratio: float = 1.6):
@@ -62,12 +74,16 @@ class Slices:
         self.differences = (100 - percent) * (most + larger) // (100 + percent)
         self.slices = self.differences + 1 + self.differences // 12
 
-    def keys(self, found: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, found: np.ndarray, at: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key and the document that gives it."""
         sizes = np.diff(at)
         own = np.searchsorted(self.low, sizes, "right") - 1
         doc = np.repeat(np.arange(len(sizes)), sizes)
         value, draw = mix(found + np.uint64(7)), mix(found) >> np.uint64(32)
+        before = np.concatenate([[0], np.cumsum(common)])
+        rare = sizes - np.diff(before[at])
+        earlier = before[:-1] - before[at[:-1]][doc]
+        rank = np.where(common, rare[doc] + earlier, np.arange(len(found)) - at[doc] - earlier)
         keys, owners = [], []
         for back in (0, 1):
             kind = own - back
@@ -75,7 +91,7 @@ class Slices:
             if back:
                 use &= sizes * self.percent < self.low[own] * 100
             n = np.where(use, self.slices[kind], 0)
-            base, taken = np.concatenate([[0], np.cumsum(n)]), use[doc]
+            base, taken = np.concatenate([[0], np.cumsum(n)]), use[doc] & ~common
             place = base[doc[taken]] + (draw[taken] * n[doc[taken]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
             total = np.zeros(base[-1], np.uint64)
             np.add.at(total, place, value[taken])
@@ -85,7 +101,6 @@ class Slices:
             keys.append(mix(total[full] ^ mix(name[full])))
             owners.append(of[full])
             few = use & (np.bincount(of[full], minlength=len(sizes)) <= self.differences[kind])
-            rank = np.arange(len(found)) - at[doc]
             lead = few[doc] & (rank <= sizes[doc] - -(-sizes[doc] * self.percent // 100))
             keys.append(mix(found[lead] + kind[doc[lead]].astype(np.uint64)))
             owners.append(doc[lead])
@@ -113,7 +128,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text", chunk_bytes: int = 24 << 20, pivots: int = 32) -> DataFrame:
+                    text_col: str = "text", chunk_bytes: int = 24 << 20, pivots: int = 16) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles reach a Jaccard similarity of ``percent`` / 100.
 
     Words are lower-cased.  A text with fewer words has one shingle, all of
@@ -127,12 +142,20 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     total = lookup.text_bytes(texts, "text")
 
+    def shingles_of(batch: pa.RecordBatch):
+        for _, part in text_of(batch.column(0)).parts():
+            hashes, at = split_words(part, fold_case=True)
+            starts = within(at, width)
+            yield Spans(hashes).hash(starts, starts + width)
+
+    frequent = spark.sparkContext.broadcast(frequent_keys(texts.select("text"), shingles_of))
+
     def given(column):
         for first, part in text_of(column).parts():
             found, at = shingle_sets(part, width)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(found ^ np.uint64(width)))])
             node = (mix(sums[at[1:]] - sums[at[:-1]]) & _NODE).astype(np.int64)
-            yield first, found, at, node, *slices.keys(found, at)
+            yield first, found, at, node, *slices.keys(found, at, frequent.value(found))
 
     def once(batch: pa.RecordBatch):
         """Keys of different sets: copies within a batch count once."""
@@ -157,7 +180,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         parts, told = asked(table), lookup.answers_of(answers)
         names = np.unique(np.concatenate([x[4] for x in parts] + [x[3].astype(np.uint64) for x in parts]))
-        n, nodes, shingles, regions, pivot, seen = [], [], [], [], [], set()
+        n, nodes, shingles, regions, pivot, parity, seen = [], [], [], [], [], [], set()
         for _, found, at, node, key, owner in parts:
             place = np.searchsorted(names, key)
             least, most = told[0][place], ~told[1][place]
@@ -165,6 +188,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
             key, least, owner = key[shared], least[shared], owner[shared]
             order = np.argsort(owner, kind="stable")
             key, least, cut = key[order], least[order], np.searchsorted(owner[order], np.arange(len(node) + 1))
+            odd = parities(found, at)
             first_chunk = told[2][np.searchsorted(names, node.astype(np.uint64))]
             for i, v in enumerate(node.tolist()):
                 a, b = cut[i], cut[i + 1]
@@ -173,22 +197,24 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
                     seen.add(v)
                     near, votes = np.unique(least[a:b], return_counts=True)
                     pivot.append(int(near[np.argmax(votes * (near != v))]))
+                    parity.append(odd[i])
                     shingles.append(found[at[i]:at[i + 1]].tobytes())
                     regions.append(np.unique(key[a:b]).astype(np.int64))
                 else:
-                    for column in (pivot, shingles, regions):
+                    for column in (pivot, parity, shingles, regions):
                         column.append(None)
                 n.append(int(at[i + 1] - at[i]))
                 nodes.append(v)
         return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(n, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                         "pivot": pa.array(pivot, pa.int64()), "shingles": pa.array(shingles, pa.binary()),
+                         "pivot": pa.array(pivot, pa.int64()),
+                         "parity": pa.array(parity, pa.list_(pa.int64())), "shingles": pa.array(shingles, pa.binary()),
                          "regions": pa.array(regions, pa.list_(pa.int64()))})
 
     chunked = lookup.deal(texts, total, "text", chunk_bytes)
     answers = lookup.ask(chunked, keys, np.minimum, total_keys=total // 80)
     ids = dict(texts.dtypes)["doc_id"]
     (chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-     .applyInArrow(describe, f"doc_id {ids}, n_shingles long, node long, pivot long, shingles binary, regions array<long>")
+     .applyInArrow(describe, f"doc_id {ids}, n_shingles long, node long, pivot long, parity array<long>, shingles binary, regions array<long>")
      .write.parquet(f"{run_dir}/documents"))
     described = spark.read.parquet(f"{run_dir}/documents")
     labels = _link(described.where("pivot is not null"), run_dir, percent, pivots)
@@ -207,12 +233,13 @@ def _link(sets: DataFrame, run_dir: str, percent: int, pivots: int) -> DataFrame
     homes = spark.read.parquet(f"{run_dir}/pairs-0").select(
         F.col("a").alias("node"), F.col("b").alias("home"), (1 - F.col("common") / F.col("total")).alias("far"))
     members = sets.select("node", F.explode("regions").alias("region"))
+    facts = sets.select("node", "n_shingles", "parity").join(homes, "node", "left")
     step, most = 0, 1 - percent / 100 + 1e-9
     while True:
         done = spark.read.parquet(*[f"{run_dir}/pairs-{k}" for k in range(step + 1)])
         labels = components(done.where(linked).select("a", "b"), f"{run_dir}/components-{step}")
         named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        # The largest component of each region stays; of all others, the first few documents become pivots.
+        # The largest component of each region stays; of all others, the first documents become pivots, four times as many each round.
         groups = named.groupBy("region", "label").agg(F.count("*").alias("n"))
         main = groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
         active = named.join(main.select("region", F.col("main.label").alias("main")), "region")
@@ -220,15 +247,17 @@ def _link(sets: DataFrame, run_dir: str, percent: int, pivots: int) -> DataFrame
         active.write.parquet(f"{run_dir}/regions-{step}")
         active = spark.read.parquet(f"{run_dir}/regions-{step}")
         order = Window.partitionBy("region").orderBy("node")
-        chosen = active.where("label <> main").withColumn("k", F.row_number().over(order)).where(F.col("k") <= pivots)
+        chosen = active.where("label <> main").withColumn("k", F.row_number().over(order)).where(F.col("k") <= pivots << 2 * min(step, 20))
         if not chosen.take(1):
             return labels
-        away = active.join(homes, "node", "left")
-        new = chosen.join(homes, "node", "left").select(
-            "region", F.col("node").alias("b"), F.col("label").alias("other"), F.col("home").alias("home_b"), F.col("far").alias("far_b"))
-        pairs = (away.join(new, "region").where("label <> other")
-                 .where((F.coalesce(F.col("home") != F.col("home_b"), F.lit(True))) | (F.abs(F.col("far") - F.col("far_b")) <= most))
-                 .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
+        away = active.select("region", "node", "label").join(facts, "node")
+        new = (chosen.select("region", "node", "label").join(facts, "node")
+               .select("region", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "n_shingles", "parity", "home", "far")]))
+        differ = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4)), F.lit(0))
+        pairs = (away.join(new, "region").where("label <> label_b")
+                 .where(differ * (100 + percent) <= (F.col("n_shingles") + F.col("n_shingles_b")) * (100 - percent))
+                 .where(F.coalesce(F.col("home") != F.col("home_b"), F.lit(True)) | (F.abs(F.col("far") - F.col("far_b")) <= most))
+                 .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
         _compare(pairs, sets).write.parquet(f"{run_dir}/pairs-{step}")
         members = active.join(chosen.select("region", "node"), ["region", "node"], "left_anti").select("node", "region")
 

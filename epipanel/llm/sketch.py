@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from epipanel.llm.lookup import pack, unpack
 from epipanel.llm.words import mix
 
 _SALTS = (np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179))
@@ -74,3 +75,44 @@ def repeated_keys(docs: DataFrame, keys_of: Callable, expected: int, most_log2:
         bits[block % len(_SALTS)][at:at + size] = np.frombuffer(part, np.uint8)
     return Repeated(bits, log2)
 
+
+
+class Frequent:
+    """Tells which keys are far more frequent than a cell's usual load."""
+
+    def __init__(self, above: np.ndarray):
+        self.above, self.shift = above, np.uint64(64 - (len(above).bit_length() - 1))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        return self.above[mix(keys ^ _SALTS[0]) >> self.shift]
+
+
+def frequent_keys(docs: DataFrame, keys_of: Callable, log2_cells: int = 21, least: int = 32, log2_block: int = 17) -> Frequent:
+    """Count the keys of all rows in 2**log2_cells cells and mark the cells that stand out.
+
+    A cell stands out when its count exceeds the mean by ``least`` and eight
+    standard deviations of an even spread.  The table sent to all tasks has one
+    byte for each cell, whatever the input's size.
+    """
+    shift, size = np.uint64(64 - log2_cells), 1 << log2_block
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << log2_cells, np.int64)
+        for batch in batches:
+            for keys in keys_of(batch):
+                total += np.bincount((mix(keys ^ _SALTS[0]) >> shift).astype(np.int64), minlength=len(total))
+        blocks = total.reshape(-1, size)
+        yield pa.record_batch({"block": pa.array(np.arange(len(blocks))), "counts": pa.array([pack(b) for b in blocks], pa.binary())})
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += unpack(counts.as_py())
+        yield pa.record_batch({"block": pa.array([key[0].as_py()], pa.int64()), "counts": pa.array([pack(total)], pa.binary())})
+
+    merged = docs.mapInArrow(partial, "block long, counts binary").groupBy("block").applyInArrow(merge, "block long, counts binary")
+    total = np.zeros(1 << log2_cells, np.int64)
+    for block, counts in merged.toLocalIterator():
+        total[block * size:(block + 1) * size] = unpack(bytes(counts))
+    return Frequent(total > total.mean() + 8 * np.sqrt(total.mean()) + least)
