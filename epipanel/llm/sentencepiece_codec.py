@@ -174,13 +174,19 @@ def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     return texts.mapInArrow(code, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary, n_tokens long, decoded string")
 
 
-def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and digest of each document's token ids, and a digest of the text decoded from them."""
-    return digests(spark.read.parquet(f"{tables_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"])
+def standard_model() -> bytes:
+    """The model file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
 
+def token_counts(docs: DataFrame) -> DataFrame:
+    """Each document's token ids and their number."""
+    return encode_decode(docs, standard_model()).select("doc_id", "ids", "n_tokens")
 
-def digests(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as f:
-        coded = encode_decode(docs, f.read())
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text decoded from them."""
+    coded = encode_decode(spark.read.parquet(f"{tables_dir}/documents.parquet"), standard_model())
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
