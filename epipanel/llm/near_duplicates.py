@@ -128,7 +128,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text", chunk_bytes: int = 24 << 20, pivots: int = 16) -> DataFrame:
+                    text_col: str = "text", chunk_bytes: int = 12 << 20, pivots: int = 16) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles reach a Jaccard similarity of ``percent`` / 100.
 
     Words are lower-cased.  A text with fewer words has one shingle, all of

@@ -90,7 +90,7 @@ def _anchors(part, length: int):
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
-                            chunk_bytes: int = 24 << 20, sort_bytes: int = 1 << 20) -> DataFrame:
+                            chunk_bytes: int = 12 << 20, sort_bytes: int = 1 << 20) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts anywhere else in the corpus.
 
     Texts are UTF-8 bytes; a null text is empty.  Matches don't cross
