@@ -83,7 +83,7 @@ def learn_weights(cells: np.ndarray, counts: np.ndarray, uniform: float, rounds:
 
 
 def score_texts(docs: DataFrame, held_out: Column, deleted: Column, run_dir: str, id_col: str = "doc_id",
-                text_col: str = "text", chunk_bytes: int = 16 << 20) -> DataFrame:
+                text_col: str = "text", chunk_bytes: int = 12 << 20) -> DataFrame:
     """Log10 probability of each text, lower-cased, under a model of the texts that are not ``held_out``.
 
     ``deleted`` marks the training texts on which the mixture weights are

@@ -47,7 +47,7 @@ def deal(docs: DataFrame, total: int, text: str, chunk_bytes: int, apart: Column
     return docs.withColumn("chunk", spread if apart is None else spread * 8 + apart)
 
 
-def ask(chunked: DataFrame, keys_of: Callable, merge: np.ufunc, total_keys: int, shard_keys: int = 4_000_000,
+def ask(chunked: DataFrame, keys_of: Callable, merge: np.ufunc, total_keys: int, shard_keys: int = 2_000_000,
         tally: Callable | None = None) -> DataFrame:
     """For each chunk and shard, the merged values of the keys that the chunk holds.
 
