@@ -128,7 +128,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text", chunk_bytes: int = 12 << 20, pivots: int = 16) -> DataFrame:
+                    text_col: str = "text", chunk_bytes: int = 12 << 20, pivots: int = 2) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles reach a Jaccard similarity of ``percent`` / 100.
 
     Words are lower-cased.  A text with fewer words has one shingle, all of
@@ -234,12 +234,13 @@ def _link(sets: DataFrame, run_dir: str, percent: int, pivots: int) -> DataFrame
         F.col("a").alias("node"), F.col("b").alias("home"), (1 - F.col("common") / F.col("total")).alias("far"))
     members = sets.select("node", F.explode("regions").alias("region"))
     facts = sets.select("node", "n_shingles", "parity").join(homes, "node", "left")
-    step, most = 0, 1 - percent / 100 + 1e-9
+    step, most, labels = 0, 1 - percent / 100 + 1e-9, None
     while True:
-        done = spark.read.parquet(*[f"{run_dir}/pairs-{k}" for k in range(step + 1)])
-        labels = components(done.where(linked).select("a", "b"), f"{run_dir}/components-{step}")
+        links = spark.read.parquet(f"{run_dir}/pairs-{step}").where(linked).select("a", "b")
+        links = links if labels is None else links.union(labels.select("node", "label"))
+        labels = components(links, f"{run_dir}/components-{step}")
         named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        # The largest component of each region stays; of all others, the first documents become pivots, four times as many each round.
+        # The largest component of each region stays; of all others, the first documents become pivots, eight times as many each round.
         groups = named.groupBy("region", "label").agg(F.count("*").alias("n"))
         main = groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
         active = named.join(main.select("region", F.col("main.label").alias("main")), "region")
@@ -247,7 +248,7 @@ def _link(sets: DataFrame, run_dir: str, percent: int, pivots: int) -> DataFrame
         active.write.parquet(f"{run_dir}/regions-{step}")
         active = spark.read.parquet(f"{run_dir}/regions-{step}")
         order = Window.partitionBy("region").orderBy("node")
-        chosen = active.where("label <> main").withColumn("k", F.row_number().over(order)).where(F.col("k") <= pivots << 2 * min(step, 20))
+        chosen = active.where("label <> main").withColumn("k", F.row_number().over(order)).where(F.col("k") <= pivots << 3 * min(step - 1, 12))
         if not chosen.take(1):
             return labels
         away = active.select("region", "node", "label").join(facts, "node")
