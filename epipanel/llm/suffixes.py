@@ -139,7 +139,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
         place[order] = np.cumsum(new) - 1
         return anchor, order, np.flatnonzero(new), place
 
-    bits = max(1, (total // (32 << 20)).bit_length())
+    bits = max(1, (total // (8 << 20)).bit_length())
 
     def request(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         found = list(pieces(table))
