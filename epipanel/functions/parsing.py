@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Notification dates: exactly eight ASCII digits, year month day.
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 # Reading dates: four-digit year, two-digit month and day, dash separated.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The first signed decimal number in a text, as the attribute cleaning reads it.
 FIRST_NUMBER_PATTERN = r"([-+]?[0-9]*\.?[0-9]+)"
 # A whole cell holding one decimal number (after ',' became '.').
-DECIMAL_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Integer text: optional sign, then ASCII digits.
-INTEGER_PATTERN = r"^[-+]?[0-9]+$"
+INTEGER_PATTERN = r"^[-+]?[0-9]+\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -49,7 +49,7 @@ def parse_iso_date(c: Column | str) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """A measure cell: trimmed, decimal comma or dot, else null (blank, ``-``, words)."""
     text = F.replace(strip_space(c), F.lit(","), F.lit("."))
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def extract_number(c: Column | str) -> Column:
@@ -60,7 +60,7 @@ def extract_number(c: Column | str) -> Column:
     """
     found = F.regexp_extract(F.replace(col_(c).cast("string"), F.lit(","), F.lit(".")),
                              FIRST_NUMBER_PATTERN, 1)
-    return F.when(found != "", found.cast("double"))
+    return F.when(found != "", found.try_cast("double"))
 
 
 def zero_non_finite(c: Column | str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.jobs.panel import write_training_table
@@ -201,6 +201,9 @@ BACKTEST_ORIGINS = 3
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling-origin evaluation: for each of the latest months, train on all earlier days and score that month.
 
+    Rows whose label day is not known to lie before the month are left out of training.
+    Data of one month only gives an empty result.
+
     One row per origin month with the forest's and the naive lag-2 forecast's
     RMSE and R-squared on that month, so model quality can be followed over
     time instead of on one fixed holdout.
@@ -211,9 +214,11 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = write_training_table(spark, tables_dir, run)
     months = [r[0] for r in training.select(month_start("obs_date").alias("m")).distinct()
               .orderBy(F.col("m").desc()).limit(BACKTEST_ORIGINS).collect()]
-    results = []
+    following = F.lead("obs_date").over(Window.partitionBy("entity").orderBy("obs_date"))
+    dated = training.withColumn("label_date", following)
+    out = spark.createDataFrame([], "origin date, n_train long, n_test long, rmse double, r2 double, baseline_rmse double, baseline_r2 double")
     for origin in sorted(months):
-        before = training.where(F.col("obs_date") < F.lit(origin))
+        before = dated.where(F.col("label_date") < F.lit(origin)).drop("label_date")
         month = training.where(month_start("obs_date") == F.lit(origin))
         if before.limit(1).count() == 0:
             continue
@@ -224,10 +229,7 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         naive = ev.regression_metrics(ev.baseline_predictions(month)).select(
             F.col("rmse").alias("baseline_rmse"), F.col("r2").alias("baseline_r2"))
         n_train = before.count()
-        results.append(forest.crossJoin(naive).select(
+        out = out.unionByName(forest.crossJoin(naive).select(
             F.lit(origin).alias("origin"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "rmse", "r2",
             "baseline_rmse", "baseline_r2"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
     return write_parquet(out, f"{run}/backtest")

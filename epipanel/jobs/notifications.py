@@ -300,8 +300,8 @@ FROM c LEFT JOIN pop p USING (uf)
 """
 
 
-# Arrival cut-offs of the repeated incremental runs; the last one covers every line.
-INCREMENTAL_CUTOFFS = ["2023-01-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00", "9999-12-31 23:59:59"]
+# Arrival cut-offs of the repeated incremental runs; one more run, up to the latest arrival, covers every line.
+INCREMENTAL_CUTOFFS = ["2023-01-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00"]
 
 
 def incremental_notification_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +311,8 @@ def incremental_notification_load(spark: SparkSession, tables_dir: str) -> DataF
     state = new_run_dir(spark, "incremental_notification_load")
     lines = _lines(spark, tables_dir)
     current = None
-    for cutoff in INCREMENTAL_CUTOFFS:
+    latest = lines.agg(F.max("received_at").cast("string")).first()[0]
+    for cutoff in [*(c for c in INCREMENTAL_CUTOFFS if latest is None or c < latest), *([latest] if latest else [])]:
         current = notification_load(spark, lines, state, cutoff)
     return current
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.plans import attributes as attr
 from epipanel.plans import panel as pn
@@ -236,8 +237,8 @@ GROUP BY entity
 """
 
 
-# Upload cut-offs of the repeated incremental runs; the last one covers every file.
-INCREMENTAL_CUTOFFS = ["2023-01-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00", "9999-12-31 23:59:59"]
+# Upload cut-offs of the repeated incremental runs; one more run, up to the latest arrival, covers every file.
+INCREMENTAL_CUTOFFS = ["2023-01-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00"]
 
 
 def incremental_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,6 +249,7 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "weather_files")
     readings = _readings(spark, tables_dir)
     current = None
-    for cutoff in INCREMENTAL_CUTOFFS:
+    latest = files.agg(F.max("uploaded_at").cast("string")).first()[0]
+    for cutoff in [*(c for c in INCREMENTAL_CUTOFFS if latest is None or c < latest), *([latest] if latest else [])]:
         current = weather_load(spark, files, readings, state, cutoff)
     return current

@@ -66,5 +66,5 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], ou
     pos = F.col("__offset") + F.col("__idx")
     local_start = F.col("__offset") + F.col("__lstart")
     start = F.when(F.col("__cont") & F.col("__g").eqNullSafe(F.col("__first_g")), F.col("__carry")).otherwise(local_start)
-    ranked = j.withColumn(out, (pos - start + 1).cast("int"))
+    ranked = j.withColumn(out, (pos - start + 1))
     return ranked.drop("__pid", "__mid", "__idx", "__g", "__lstart", "__offset", "__first_g", "__cont", "__carry")

@@ -34,12 +34,6 @@ def trailing_mean_columns(cols: Sequence[str], keys: Sequence[str], order: Seque
     return out
 
 
-def trailing_mean(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str],
-                  windows: Sequence[int] = (7, 10), keep_raw: bool = False) -> DataFrame:
-    base = [c for c in df.columns if keep_raw or c not in cols]
-    return df.select(*base, *trailing_mean_columns(cols, keys, order, windows))
-
-
 def lag_columns(col: str, keys: Sequence[str], order: Sequence[str],
                 lags: Sequence[int] = (2, 4, 7), name: str = "lag_{k}") -> list[Column]:
     w = entity_window(keys, order)
@@ -68,15 +62,3 @@ def fill_gaps(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Se
     with_back = df.select(*others, *cols, *[F.last(c, True).over(back).alias(f"__b_{c}") for c in cols])
     filled = [F.coalesce(F.col(f"__b_{c}"), F.last(c, True).over(fwd)).alias(c) for c in cols]
     return with_back.select(*others, *filled)
-
-
-def backward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    w = entity_window(keys, order, descending=True).rowsBetween(Window.unboundedPreceding, 0)
-    others = [c for c in df.columns if c not in cols]
-    return df.select(*others, *[F.last(c, True).over(w).alias(c) for c in cols])
-
-
-def forward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    w = entity_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    others = [c for c in df.columns if c not in cols]
-    return df.select(*others, *[F.last(c, True).over(w).alias(c) for c in cols])

@@ -168,7 +168,7 @@ def delay_quantiles(valid: DataFrame, accuracy: int = 1_000) -> DataFrame:
                                     for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def weekly_active_entities(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
+def weekly_active_entities(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Lines and approximate distinct municipalities per week (HyperLogLog++)."""
     w = valid.select(week_start("obs_date").alias("week_start"), "entity")
     return w.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_lines"),

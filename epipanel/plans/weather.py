@@ -56,7 +56,8 @@ def readings_from_feed(scanned: DataFrame) -> DataFrame:
     """Typed readings from scanned weather CSV files (see ``sources.feeds.scan_readings``).
 
     Clean header names are mapped to the measure columns; a measure missing
-    from a file's header is null for its rows.  Undated lines are dropped.
+    from a file's header is null for its rows.  Any other column is a measure too and keeps its clean
+    name.  Undated lines are dropped.
     """
     by_clean = {clean_name(raw): m for raw, m in RAW_MEASURE_NAMES.items()}
     date_col = clean_name(RAW_DATE_NAME)
@@ -64,6 +65,8 @@ def readings_from_feed(scanned: DataFrame) -> DataFrame:
     for m in MEASURES:
         src = [c for c in scanned.columns if by_clean.get(c) == m]
         cells.append(parse_decimal(src[0]).alias(m) if src else F.lit(None).cast("double").alias(m))
+    known = {date_col, "source_file", "entity", *by_clean}
+    cells += [parse_decimal(c).alias(c) for c in scanned.columns if c not in known]
     typed = scanned.select(key_from_file_name("source_file").alias("entity"),
                            parse_iso_date(date_col).alias("obs_date"),
                            F.col("source_file").alias("file_name"), *cells)

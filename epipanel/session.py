@@ -8,7 +8,6 @@ fresh sub-folder, so no run ever deletes or overwrites another's output.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,9 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` inside the shared workspace."""
+    """A fresh, unique folder name for one run of ``job`` in the shared workspace; Spark's writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/epipanel/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/epipanel/{job}/{uuid.uuid4().hex}"

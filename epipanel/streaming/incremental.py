@@ -11,11 +11,13 @@ version named by the last committed mark.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.parsing import key_from_file_name
 from epipanel.plans import notifications as nt
 from epipanel.plans import weather as wt
 
@@ -49,7 +51,7 @@ def _arrived(df: DataFrame, col: str, after: Mark | None, cutoff: str) -> DataFr
 
 
 def _newer(after: Mark | None, cutoff: str) -> bool:
-    return after is None or cutoff > after.mark
+    return after is None or datetime.fromisoformat(cutoff) > datetime.fromisoformat(after.mark)
 
 
 def notification_load(spark: SparkSession, lines: DataFrame, state_dir: str, cutoff: str) -> DataFrame:
@@ -98,7 +100,7 @@ def weather_load(spark: SparkSession, files: DataFrame, readings: DataFrame, sta
         all_lines = old.join(new_files, "file_name", "left_anti").unionByName(new_lines)
     all_lines.write.mode("overwrite").parquet(f"{state_dir}/readings/run={run}")
     all_lines = spark.read.parquet(f"{state_dir}/readings/run={run}")
-    touched = new_lines.select("entity").distinct()
+    touched = new_files.select(key_from_file_name("file_name").alias("entity")).distinct()
     fresh = wt.smoothed(wt.daily_readings(all_lines.join(touched, "entity", "left_semi")))
     if before is not None:
         kept = current_smoothed(spark, state_dir).join(touched, "entity", "left_anti")

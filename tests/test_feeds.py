@@ -102,3 +102,24 @@ def test_weather_csv_folder_gives_same_readings(spark, sf_small, tmp_path):
     direct = typed_readings(read_table(spark, sf_small, "weather_readings")).drop("line_no")
     assert scanned.count() == direct.count()
     assert scanned.exceptAll(direct).count() == 0 and direct.exceptAll(scanned).count() == 0
+
+
+def test_header_fields_keep_quoted_separators_and_leading_underscores(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('DT_NOTIFIC,_codigo,"A,B",X\n20240101,7,ab,x\n')
+    row = scan_notifications(spark, str(tmp_path / "a.csv")).first()
+    assert row["_codigo"] == "7" and row["X"] == "x" and row["AB"] == "ab"
+
+
+def test_text_survives_the_delimited_round_trip(spark, tmp_path):
+    from epipanel.sources.sinks import write_csv
+
+    rows = [(" 317010 ", 1), ("", 2), (None, 3), ("two\nlines", 4), ('q"u;o', 5), ("back\\slash", 6)]
+    df = spark.createDataFrame(rows, "entity string, n int")
+    assert sorted(map(tuple, write_csv(df, str(tmp_path / "t")).collect()), key=lambda r: r[1]) == rows
+
+
+def test_odd_line_ends_in_a_number_give_null(spark):
+    from epipanel.functions.parsing import parse_decimal
+
+    df = spark.createDataFrame([("12,5",), ("12,5\u0085",), ("12,5 ",)], "c string")
+    assert [r[0] for r in df.select(parse_decimal("c")).collect()] == [12.5, None, None]
