@@ -124,7 +124,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "d
                 last = starts[np.append(head[1:], len(starts)) - 1]
                 use = repeated.value(least[head])
                 a, b = starts[head][use], last[use] + length
-                yield first, part, least[head][use], a, b, spans.hash(a, b)
+                yield first, part, mix(least[head][use]), a, b, spans.hash(a, b)  # least hashes are small; mixed, they spread over the shards
             else:
                 none = np.zeros(0, np.int64)
                 yield first, part, none.astype(np.uint64), none, none, none.astype(np.uint64)
