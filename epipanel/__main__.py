@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m epipanel <job> <tables_dir> <output_dir> [--local N]
+    python -m epipanel <job> <tables_dir> <output_dir> [--local N] [--bundle DIR]
     spark-submit --py-files epipanel.zip -m epipanel <job> <tables_dir> <output_dir>
 
 ``<job>`` is a job name such as ``daily_case_counts`` or ``batch_forecast``;
@@ -28,7 +28,7 @@ def jobs() -> dict:
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters) == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
+            if [p for p in sig.parameters if p != "bundle_path"] == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--local", type=int, default=None, help="run on a local session with N cores")
+    parser.add_argument("--bundle", help="score with the saved model bundle in this folder instead of training one (batch_forecast)")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir or not args.output_dir:
         parser.error("need a known job, a tables folder and an output folder (see --list)")
+    options = {"bundle_path": args.bundle} if args.bundle else {}
+    if options and "bundle_path" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} takes no --bundle")
     if args.local:
         from epipanel.session import local_session
 
@@ -55,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"epipanel-{args.job}").getOrCreate()
-    registry[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    registry[args.job](spark, args.tables_dir, **options).write.mode("overwrite").parquet(args.output_dir)
     return 0
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.jobs.panel import write_training_table
+from epipanel.operators.splits import label_holdout, ordered_positions
 from epipanel.plans import evaluation as ev
 from epipanel.plans import model as md
 from epipanel.plans.panel import FEATURES
@@ -23,7 +24,6 @@ TIME_ORDER = ("obs_date", "entity")
 class Fitted:
     run: str
     training: DataFrame
-    split: DataFrame
     bundle: md.Bundle
     predictions: DataFrame
     bundle_path: str
@@ -54,9 +54,7 @@ def entity_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_rows(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    training = write_training_table(spark, tables_dir, run)
-    split = write_parquet(ev.ordered_split(training, SPLIT_ORDER), f"{run}/split")
-    return ev.with_split(training, split)
+    return label_holdout(write_training_table(spark, tables_dir, run), *SPLIT_ORDER)
 
 
 def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,15 +93,15 @@ def fit_and_score(spark: SparkSession, tables_dir: str, run: str | None = None,
     bundle_path = f"{run}/bundle"
     md.save_bundle(spark, bundle, bundle_path)
     test_rows = rows.where(F.col("split") == "test")
-    preds = md.predict(bundle, test_rows, ["entity", "obs_date", "position", "label"])
+    preds = md.predict(bundle, test_rows, ["entity", "obs_date", "label"])
     preds = write_predictions(preds, f"{run}/predictions")
-    return Fitted(run, rows, rows.select("entity", "obs_date", "position", "split"), bundle, preds, bundle_path)
+    return Fitted(run, rows, bundle, preds, bundle_path)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the scaled forest on the train rows, save the bundle and predictions, and report holdout RMSE and R-squared."""
     fit = fit_and_score(spark, tables_dir)
-    n_train = fit.split.where(F.col("split") == "train").count()
+    n_train = fit.training.where(F.col("split") == "train").count()
     m = ev.regression_metrics(fit.predictions)
     return m.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
                     F.lit(len(fit.bundle.features)).cast("int").alias("n_features"), "rmse", "r2")
@@ -123,8 +121,7 @@ def feature_importance_ranking(spark: SparkSession, tables_dir: str) -> DataFram
 def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plotted series: label and prediction by 1-based holdout position."""
     preds = fit_and_score(spark, tables_dir).predictions
-    first = preds.agg(F.min("position")).first()[0] or 1
-    return preds.select((F.col("position") - F.lit(first) + 1).cast("bigint").alias("sample_no"), "label", "prediction")
+    return ordered_positions(preds, *SPLIT_ORDER, out="sample_no").select("sample_no", "label", "prediction")
 
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

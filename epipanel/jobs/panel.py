@@ -46,7 +46,7 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of the built panel."""
-    return pn.shape(build_panel(spark, tables_dir))
+    return pn.shape(pn.join_panel(*panel_inputs(spark, tables_dir)))
 
 
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def unmatched_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per municipality: panel rows and Pearson correlation of cases with the 7-day mean temperature."""
-    return pn.case_weather_correlation(build_panel(spark, tables_dir))
+    return pn.case_weather_correlation(pn.join_panel(*panel_inputs(spark, tables_dir)))
 
 
 # DuckDB statements stating what the jobs above return (tests compare them).

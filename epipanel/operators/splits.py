@@ -49,6 +49,32 @@ def holdout_split(df: DataFrame, lead: str, tie: str, fraction: float = 0.2,
     return positioned.withColumn(out, F.when(F.col("position") > F.lit(cut), "test").otherwise("train"))
 
 
+def first_test_key(df: DataFrame, lead: str, tie: str, fraction: float = 0.2) -> tuple | None:
+    """The (lead, tie) key at which the last ceil(fraction * n) rows begin, or None without rows.
+
+    Only row counts per ``lead`` value and the rows of one such value are ordered.
+    """
+    counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("n"))
+    running = counts.select(lead, "n", F.sum("n").over(Window.orderBy(lead)).alias("upto"))
+    n = df.count()
+    place = n - test_size(n, fraction) + 1
+    group = running.where(F.col("upto") >= place).orderBy("upto").first()
+    if group is None:
+        return None
+    inside = df.where(F.col(lead) == F.lit(group[lead])).select(tie, F.row_number().over(Window.orderBy(tie)).alias("k"))
+    return group[lead], inside.where(F.col("k") == place - group["upto"] + group["n"]).first()[tie]
+
+
+def label_holdout(df: DataFrame, lead: str, tie: str, fraction: float = 0.2, out: str = "split") -> DataFrame:
+    """The labels of ``holdout_split`` by comparing keys: rows are neither joined nor shuffled.
+
+    ``df`` is read several times, so pass a written table.
+    """
+    key = first_test_key(df, lead, tie, fraction)
+    test = F.lit(False) if key is None else (F.col(lead) > F.lit(key[0])) | ((F.col(lead) == F.lit(key[0])) & (F.col(tie) >= F.lit(key[1])))
+    return df.withColumn(out, F.when(test, "test").otherwise("train"))
+
+
 def group_holdout_split(df: DataFrame, group: str, fraction: float = 0.2, out: str = "split",
                         max_groups: int = 1_000_000) -> DataFrame:
     """Hold out whole groups: of the g distinct groups, the last ceil(fraction * g) in

@@ -24,10 +24,6 @@ def entity_split(training: DataFrame, fraction: float = 0.2) -> DataFrame:
     return group_holdout_split(keys, "entity", fraction).select("entity", "obs_date", "split")
 
 
-def with_split(training: DataFrame, split: DataFrame) -> DataFrame:
-    return training.join(split.select("entity", "obs_date", "position", "split"), ["entity", "obs_date"])
-
-
 def scaler_statistics(train_rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean, population deviation and scale (deviation, or 1 when it is 0) per feature."""
     aggs = []

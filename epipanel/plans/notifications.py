@@ -85,12 +85,13 @@ def revisions(lines: DataFrame) -> DataFrame:
         F.min(F.struct(order.alias("o"), F.col("classi_fin").alias("c"))).alias("first"),
         F.max(F.struct(order.alias("o"), F.col("classi_fin").alias("c"))).alias("last"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("classi_fin").alias("__n_values"),
-        F.max(F.col("classi_fin").isNull().cast("int")).alias("__has_null"),
+        F.min("classi_fin").alias("least"),
+        F.max("classi_fin").alias("greatest"),
+        F.count("classi_fin").alias("n_given"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    return (g.where(F.col("__n_values") + F.col("__has_null") >= 2)
+    return (g.where((F.col("least") != F.col("greatest")) | F.col("n_given").between(1, F.col("n_lines") - 1))
              .select("nu_notific", F.col("first.c").alias("first_class"), F.col("last.c").alias("last_class"),
                      "n_lines", "first_received", "last_received"))
 

@@ -28,7 +28,8 @@ def run_available(spark: SparkSession, landing_dir: str, readings: DataFrame, at
                   max_files_per_trigger: int | None = None) -> None:
     """Score every request file present now, then stop (restartable from the checkpoint)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        score(batch, readings, attributes, bundle).write.mode("overwrite").parquet(
+        uploaded = readings.join(batch.select("request_id"), "request_id", "left_semi")
+        score(batch, uploaded, attributes, bundle).write.mode("overwrite").parquet(
             f"{out_dir}/forecasts/batch_id={batch_id}")
 
     q = (read_requests(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write)

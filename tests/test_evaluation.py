@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from epipanel.plans.evaluation import collect_stats, regression_metrics, scaled_columns, scaler_statistics
@@ -49,3 +50,13 @@ def test_entity_split_keeps_municipalities_whole(spark, sf_small):
     assert all(r["k"] == 1 for r in per_entity)
     assert sum(r["t"] for r in per_entity) == test_size(len(per_entity))
     assert out.count() == out.select("entity", "obs_date").distinct().count()
+
+
+@pytest.mark.parametrize("n", [0, 1, 4, 5, 11, 23])
+def test_labels_by_key_equal_labels_by_position(spark, n):
+    from epipanel.operators.splits import holdout_split, label_holdout
+
+    rows = spark.createDataFrame([(f"e{i * i % 4}", i) for i in range(n)], "entity string, day int")
+    expected = holdout_split(rows, "entity", "day").select("entity", "day", "split").collect()
+    labelled = label_holdout(rows, "entity", "day")
+    assert sorted(labelled.collect()) == sorted(expected)

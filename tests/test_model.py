@@ -76,6 +76,21 @@ def test_train_and_evaluate_on_tables(spark, sf_small):
     assert fit.predictions.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
 
 
+def test_scoring_with_a_saved_bundle_trains_nothing(spark, sf_small, tmp_path, monkeypatch):
+    from epipanel.jobs import requests
+    from epipanel.jobs.model import fit_and_score
+
+    path = fit_and_score(spark, sf_small, params=md.ForestParams(num_trees=3, max_depth=2)).bundle_path
+    monkeypatch.setattr(requests, "fit_and_score", None)
+    got = requests.batch_forecast(spark, sf_small, path)
+    checked = requests.validate_requests(spark, sf_small)
+    assert got.columns == ["request_id", "entity", "target_date", "prediction", "error"]
+    assert sorted(map(str, got.select("request_id", "entity", "error").collect())) == sorted(map(str, checked.collect()))
+    assert got.where(F.col("error").isNull() != F.col("prediction").isNotNull()).count() == 0
+    with pytest.raises(md.BundleError, match="forest"):
+        requests.batch_forecast(spark, sf_small, str(tmp_path))
+
+
 def test_single_reply_depends_on_entity_and_yesterday_only(spark, sf_small):
     from epipanel.jobs.requests import reference_single_request_reply
     from epipanel.sources.tables import read_table

@@ -35,3 +35,9 @@ def test_counts_scan_reads_two_columns(spark, sf_small):
     text = plan_text(nt.daily_counts(nt.valid_lines(read_table(spark, sf_small, "case_notifications"))))
     assert "ReadSchema: struct<dt_notific:string,id_municip:string>" in text
     assert "partial_count" in text
+
+
+def test_request_features_read_each_table_once(spark, sf_small):
+    text = plan_text(jobs()["build_request_features"](spark, sf_small))
+    for table in ("forecast_requests", "request_readings"):
+        assert text.count(f"{table}.parquet]") == 1
