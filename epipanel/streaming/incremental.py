@@ -1,7 +1,7 @@
 """Restartable incremental loads driven by arrival marks.
 
 Each run takes the rows that arrived after the last committed mark and up to
-its own cut-off, writes a new version of its tables, and only then commits
+its own cut-off, writes what they change, and only then commits
 its mark.  A run that stops before the commit leaves no mark, so the next
 attempt redoes it and overwrites the half-written version; a run whose
 cut-off is not after the last mark changes nothing.  Readers always use the
@@ -21,11 +21,16 @@ from epipanel.functions.parsing import key_from_file_name
 from epipanel.plans import notifications as nt
 from epipanel.plans import weather as wt
 
+#: Every so many runs a notification load writes the whole current table; the runs between write only what arrived.
+COMPACT_EVERY = 16
+
 
 @dataclass
 class Mark:
     run: int
     mark: str
+    #: The run whose whole table readers start from; 0 before there is one.
+    base: int = 0
 
 
 def last_mark(spark: SparkSession, state_dir: str) -> Mark | None:
@@ -34,12 +39,12 @@ def last_mark(spark: SparkSession, state_dir: str) -> Mark | None:
         marks = spark.read.parquet(f"{state_dir}/marks")
     except AnalysisException:
         return None
-    row = marks.agg(F.max(F.struct("run", "mark")).alias("m")).first()["m"]
-    return None if row is None else Mark(int(row["run"]), row["mark"])
+    row = marks.agg(F.max(F.struct("run", "mark", "base")).alias("m")).first()["m"]
+    return None if row is None else Mark(int(row["run"]), row["mark"], row["base"])
 
 
-def commit_mark(spark: SparkSession, state_dir: str, run: int, mark: str) -> None:
-    spark.createDataFrame([(mark,)], "mark string").write.mode("overwrite").parquet(
+def commit_mark(spark: SparkSession, state_dir: str, run: int, mark: str, base: int = 0) -> None:
+    spark.createDataFrame([(mark, base)], "mark string, base int").write.mode("overwrite").parquet(
         f"{state_dir}/marks/run={run}")
 
 
@@ -54,29 +59,40 @@ def _newer(after: Mark | None, cutoff: str) -> bool:
     return after is None or datetime.fromisoformat(cutoff) > datetime.fromisoformat(after.mark)
 
 
-def notification_load(spark: SparkSession, lines: DataFrame, state_dir: str, cutoff: str) -> DataFrame:
+def notification_load(spark: SparkSession, lines: DataFrame, state_dir: str, cutoff: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """One run: upsert the lines received in (last mark, cutoff] into the current table.
 
-    The upsert keeps, per notification number, the greatest version under
-    the same precedence as a one-pass merge of all lines, so the final table
-    does not depend on where the cut-offs fall.
+    A run writes the latest version of each notification number among the
+    lines that arrived.  Every ``compact_every`` runs, it merges all versions
+    into a whole table, from which readers start.  Versions are merged by the
+    same precedence as in one pass over all lines, so the table does not
+    depend on where the cut-offs fall or on when tables are merged.
     """
     before = last_mark(spark, state_dir)
     if not _newer(before, cutoff):
         return current_notifications(spark, state_dir)
     run = 1 if before is None else before.run + 1
-    new = _arrived(lines.select(*nt.LINE_COLUMNS), "received_at", before, cutoff)
-    merged = new if before is None else current_notifications(spark, state_dir).unionByName(new)
-    nt.current_versions(merged).write.mode("overwrite").parquet(f"{state_dir}/current/run={run}")
-    commit_mark(spark, state_dir, run, cutoff)
+    new = nt.current_versions(_arrived(lines.select(*nt.LINE_COLUMNS), "received_at", before, cutoff))
+    new.write.mode("overwrite").parquet(f"{state_dir}/changes/run={run}")
+    base = 0 if before is None else before.base
+    if run % compact_every == 0:
+        _merged(spark, state_dir, base, run).write.mode("overwrite").parquet(f"{state_dir}/whole/run={run}")
+        base = run
+    commit_mark(spark, state_dir, run, cutoff, base)
     return current_notifications(spark, state_dir)
 
 
+def _merged(spark: SparkSession, state_dir: str, base: int, run: int) -> DataFrame:
+    """The latest versions after ``run``: those of the whole table of run ``base`` and all changes since."""
+    paths = [f"{state_dir}/whole/run={base}"] * (base > 0) + [f"{state_dir}/changes/run={k}" for k in range(base + 1, run + 1)]
+    return nt.current_versions(spark.read.parquet(*paths))
+
+
 def current_notifications(spark: SparkSession, state_dir: str) -> DataFrame:
     m = last_mark(spark, state_dir)
     if m is None:
         raise FileNotFoundError(f"no committed load in {state_dir}")
-    return spark.read.parquet(f"{state_dir}/current/run={m.run}")
+    return _merged(spark, state_dir, m.base, m.run)
 
 
 def weather_load(spark: SparkSession, files: DataFrame, readings: DataFrame, state_dir: str,

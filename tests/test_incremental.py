@@ -2,9 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from epipanel.plans import notifications as nt
 from epipanel.plans import weather as wt
-from epipanel.sources.tables import MEASURES
-from epipanel.streaming.incremental import weather_load
+from epipanel.sources.tables import MEASURES, read_table
+from epipanel.streaming.incremental import notification_load, weather_load
 
 
 def test_reloaded_file_without_valid_dates_leaves_no_stale_rows(spark, tmp_path):
@@ -19,3 +20,13 @@ def test_reloaded_file_without_valid_dates_leaves_no_stale_rows(spark, tmp_path)
                          "2024-03-02T00:00:00")
     assert [r.entity for r in again.collect()] == ["22"]
     assert again.columns == wt.smoothed(wt.daily_readings(wt.typed_readings(lines(*days)))).columns and again.where(F.col("obs_date").isNull()).count() == 0
+
+
+def test_whole_tables_and_changes_give_the_same_versions(spark, sf_small, tmp_path):
+    lines = read_table(spark, sf_small, "case_notifications")
+    cuts = ["2023-01-01 00:00:00", "2023-07-01 00:00:00", "2024-01-01 00:00:00", "2024-07-01 00:00:00", "9999-12-31 00:00:00"]
+    for cut in cuts:
+        got = notification_load(spark, lines, str(tmp_path), cut, compact_every=2)
+    expected = nt.current_versions(lines)
+    assert sorted(p.name for p in (tmp_path / "whole").glob("run=*")) == ["run=2", "run=4"]
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
