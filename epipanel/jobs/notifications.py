@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from epipanel.plans import attributes as attr
 from epipanel.plans import notifications as nt
+from epipanel.plans import surveillance as sv
 from epipanel.session import new_run_dir
 from epipanel.sources.sinks import write_parquet
 from epipanel.sources.tables import read_table
 
 # Cut-off of the as-of comparison: counts as known on this instant.
 AS_OF_CUTOFF = "2024-04-01 00:00:00"
+# The Monday on which recent weeks are estimated.
+NOWCAST_DAY = "2024-04-01"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +75,17 @@ def weekly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.weekly_counts(nt.valid_lines(_lines(spark, tables_dir)))
 
 
+def outbreak_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a municipality has far more cases than in the same season of the two years before."""
+    run = new_run_dir(spark, "outbreak_alerts")
+    return sv.outbreak_weeks(write_parquet(weekly_case_counts(spark, tables_dir), f"{run}/weekly_counts"))
+
+
+def nowcast_weekly_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final case counts of recent weeks, estimated from the usual reporting delay, next to the true ones."""
+    return sv.nowcast(nt.valid_lines(_lines(spark, tables_dir)), NOWCAST_DAY)
+
+
 def daily_counts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts as known before the cut-off, next to the final counts, to compare early counts with final ones."""
     return nt.counts_as_of(nt.valid_lines(_lines(spark, tables_dir)), AS_OF_CUTOFF)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.plans import attributes as attr
+from epipanel.plans import deliveries as dl
 from epipanel.plans import panel as pn
 from epipanel.plans import weather as wt
 from epipanel.session import new_run_dir
@@ -33,6 +34,23 @@ def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(wt.typed_readings(_readings(spark, tables_dir)), f"{run}/readings")
 
 
+def load_weather_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed values of every measure in the delimited weather files; writes lines, rejected lines and uploads, and the result."""
+    run = new_run_dir(spark, "load_weather_deliveries")
+    uploads = read_table(spark, tables_dir, "weather_uploads")
+    lines = write_parquet(dl.delivered_lines(uploads), f"{run}/lines")
+    write_parquet(lines.where("obs_date is null").drop("cells"), f"{run}/rejected_lines")
+    write_parquet(uploads.drop("content").join(lines.where("obs_date is not null"), "upload_id", "left_anti"), f"{run}/rejected_uploads")
+    return write_parquet(dl.smoothed_measures(dl.current_deliveries(lines)), f"{run}/smoothed")
+
+
+def weather_upload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, repeated and changed uploads of weather files, with the days each adds, removes or corrects."""
+    uploads = read_table(spark, tables_dir, "weather_uploads")
+    lines = write_parquet(dl.delivered_lines(uploads).drop("line"), f"{new_run_dir(spark, 'weather_upload_changes')}/lines")
+    return dl.upload_changes(uploads, lines)
+
+
 def duplicate_weather_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality-days with more than one dated line, how many files they come from, and whether the cells agree."""
     return wt.duplicate_days(_readings(spark, tables_dir))

@@ -24,6 +24,7 @@ SCHEMAS = {
         "id_municip string, cs_sexo string, classi_fin string, received_at timestamp_ntz, obs string"
     ),
     "weather_files": "file_name string, header string, station_name string, uploaded_at timestamp_ntz",
+    "weather_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, content string",
     "weather_readings": (
         "file_name string, line_no int, data_medicao string, "
         + ", ".join(f"{m} string" for m in MEASURES)
