@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.jobs.panel import write_training_table
+from epipanel.jobs.panel import panel_plan, write_training_table
 from epipanel.operators.splits import label_holdout, ordered_positions
 from epipanel.plans import evaluation as ev
 from epipanel.plans import model as md
-from epipanel.plans.panel import FEATURES
+from epipanel.plans.panel import FEATURES, latest_features, training_set
 from epipanel.session import new_run_dir
 from epipanel.jobs.panel import TRAINING_SET_CTE
 from epipanel.sources.sinks import write_parquet, write_predictions
@@ -86,7 +88,11 @@ def fit_and_score(spark: SparkSession, tables_dir: str, run: str | None = None,
                   params: md.ForestParams | None = None) -> Fitted:
     """Split, fit the scaler and the forest on train rows, save the bundle, predict the test rows."""
     run = run or new_run_dir(spark, "train_and_evaluate")
-    rows = _split_rows(spark, tables_dir, run)
+    return fit_rows(spark, _split_rows(spark, tables_dir, run), run, params)
+
+
+def fit_rows(spark: SparkSession, rows: DataFrame, run: str, params: md.ForestParams | None = None) -> Fitted:
+    """The same for training rows that carry their ``split``."""
     train_rows = rows.where(F.col("split") == "train")
     stats = write_parquet(ev.scaler_statistics(train_rows, FEATURES), f"{run}/scaler_statistics")
     bundle = md.train(spark, train_rows, FEATURES, stats, params)
@@ -107,6 +113,36 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.lit(len(fit.bundle.features)).cast("int").alias("n_features"), "rmse", "r2")
 
 
+def forecast_all_municipalities(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Next-day forecast of every municipality from its latest panel day, written as the forecasts table.
+
+    With ``bundle_path`` the saved bundle there is used and nothing is trained; without it a new one is made first.
+    """
+    bundle = md.load_bundle(spark, bundle_path or fit_and_score(spark, tables_dir).bundle_path)
+    latest = latest_features(panel_plan(spark, tables_dir)).withColumn("target_date", F.date_add("obs_date", 1))
+    return write_parquet(md.predict(bundle, latest, ["entity", "obs_date", "target_date"]),
+                         f"{new_run_dir(spark, 'forecast_all_municipalities')}/forecasts")
+
+
+def seven_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of every municipality for each of the next seven days, one saved model and holdout error per day ahead."""
+    run = new_run_dir(spark, "seven_day_forecast")
+    panel = write_parquet(panel_plan(spark, tables_dir), f"{run}/panel")
+    latest = write_parquet(latest_features(panel), f"{run}/latest")
+
+    def forecast(ahead: int) -> DataFrame:
+        rows = write_parquet(training_set(panel, ahead), f"{run}/ahead-{ahead}/training_set")
+        fit = fit_rows(spark, label_holdout(rows, *SPLIT_ORDER), f"{run}/ahead-{ahead}")
+        rmse = ev.regression_metrics(fit.predictions).first()["rmse"]
+        return md.predict(fit.bundle, latest, ["entity", "obs_date"]).select(
+            "entity", F.lit(ahead).alias("days_ahead"), "obs_date", F.date_add("obs_date", ahead).alias("target_date"), "prediction",
+            F.lit(rmse).cast("double").alias("rmse"))
+
+    # The fits do not depend on each other, and each one alone leaves most of the cluster idle.
+    with ThreadPoolExecutor(7) as pool:
+        return write_parquet(reduce(DataFrame.union, pool.map(forecast, range(1, 8))), f"{run}/forecasts")
+
+
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual and predicted next-day count of every holdout row, written as the predictions file."""
     return fit_and_score(spark, tables_dir).predictions.select("entity", "obs_date", "label", "prediction")

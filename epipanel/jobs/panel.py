@@ -33,6 +33,11 @@ def write_panel_tables(spark: SparkSession, tables_dir: str, run: str) -> DataFr
     return write_csv(pn.join_panel(smooth, counts, attributes), f"{run}/panel")
 
 
+def panel_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel as one lazy plan over the feed tables."""
+    return pn.join_panel(*panel_inputs(spark, tables_dir))
+
+
 def write_training_table(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     """Write the training set, built in one plan from the feed tables."""
     smooth, counts, attributes = panel_inputs(spark, tables_dir)

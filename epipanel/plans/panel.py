@@ -43,15 +43,24 @@ def join_panel(smoothed: DataFrame, counts: DataFrame, attributes: DataFrame) ->
     )
 
 
-def training_set(panel: DataFrame) -> DataFrame:
-    """Label, lags and calendar features per entity; rows with any null dropped."""
-    feats = panel.select(
+def _feature_rows(panel: DataFrame, days_ahead: int = 1) -> DataFrame:
+    """Features of every panel row, and the count ``days_ahead`` rows later as label; null where there is no such row."""
+    return panel.select(
         "entity", "obs_date", *MEAN_COLUMNS, *INDICATORS,
         *lag_columns("cases", ["entity"], ["obs_date"], LAGS),
         *calendar_columns("obs_date"),
-        *[c.cast("double").alias("label") for c in lead_columns("cases", ["entity"], ["obs_date"], 1)],
+        lead_columns("cases", ["entity"], ["obs_date"], days_ahead)[-1].cast("double").alias("label"),
     )
-    return drop_incomplete(feats).select(*TRAINING_COLUMNS)
+
+
+def training_set(panel: DataFrame, days_ahead: int = 1) -> DataFrame:
+    """Label, lags and calendar features per entity; rows with any null dropped."""
+    return drop_incomplete(_feature_rows(panel, days_ahead)).select(*TRAINING_COLUMNS)
+
+
+def latest_features(panel: DataFrame) -> DataFrame:
+    """Features of each entity's last panel row, where the entity has rows enough for all lags."""
+    return drop_incomplete(_feature_rows(panel).where("label is null").drop("label"))
 
 
 def shape(df: DataFrame) -> DataFrame:

@@ -123,3 +123,14 @@ def test_odd_line_ends_in_a_number_give_null(spark):
 
     df = spark.createDataFrame([("12,5",), ("12,5\u0085",), ("12,5 ",)], "c string")
     assert [r[0] for r in df.select(parse_decimal("c")).collect()] == [12.5, None, None]
+
+
+def test_notification_files_load_unchanged(spark, tmp_path):
+    from epipanel.sources.feeds import load_notifications
+
+    write_text(tmp_path / "a.csv", ["OBS,NU_NOTIFIC,ID_MUNICIP,RECEIVED_AT,new", '" a ""b"", \\', 'é",7,0012,2024-01-05 01:02:03.000004,z'])
+    write_text(tmp_path / "b.csv", ["nu_notific,obs,cs_sexo", '8,"",\\N'])
+    rows = {r.nu_notific: r for r in load_notifications(spark, str(tmp_path / "*.csv")).collect()}
+    assert rows[7].obs == ' a "b", \\\né' and rows[7].id_municip == "0012" and rows[7].cs_sexo is None
+    assert rows[7].received_at == dt.datetime(2024, 1, 5, 1, 2, 3, 4)
+    assert rows[8].obs == "" and rows[8].cs_sexo is None and rows[8].received_at is None
