@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from epipanel.llm import suffixes
 from epipanel.llm.suffixes import remove_repeated_strings, suffix_order
 
 
@@ -37,5 +38,22 @@ def test_equals_brute_force(documents, length):
     assert sorted(((*r[:4], bytes(r.kept)) for r in got), key=str) == brute_force(rows, length)
 
 
+def test_a_passage_in_very_many_texts_is_not_sorted_in_one_go(documents, monkeypatch):
+    rng, sort = random.Random(5), suffixes.repeated_starts
+
+    def small_sort(pieces, length):
+        assert sum(map(len, pieces)) < 8_000
+        return sort(pieces, length)
+
+    monkeypatch.setattr(suffixes, "repeated_starts", small_sort)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage = letters(30)
+    rows = [(i, letters(60) + passage + letters(60)) for i in range(600)]
+    # Some texts also share what is around the passage.
+    rows += [(600 + i, letters(20) + rows[i][1][50:100] + letters(20)) for i in range(50)]
+    got = remove_repeated_strings(documents(rows), 40, chunk_bytes=10_000, sort_bytes=2_000, sample=1).collect()
+    assert sorted(((*r[:4], bytes(r.kept)) for r in got), key=str) == brute_force(rows, 40)
+
+
 def test_empty_table(documents):
     assert remove_repeated_strings(documents([])).count() == 0
