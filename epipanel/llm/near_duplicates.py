@@ -67,7 +67,8 @@ class Slices:
     def __init__(self, percent: int, ratio: float = 1.6):
         self.percent, bounds = percent, [1]
         while bounds[-1] < 1 << 40:
-            bounds.append(max(bounds[-1] + 1, int(bounds[-1] * ratio)))
+            # A class is wide enough for all larger partners of the class below.
+            bounds.append(max(bounds[-1] + 1, int(bounds[-1] * ratio), bounds[-1] * 100 // percent))
         self.low = np.array(bounds)
         most = self.low[1:] - 1  # shingles in the largest set of each class
         larger = most * 100 // percent

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from epipanel.llm.near_duplicates import near_duplicates
+from epipanel.llm.near_duplicates import Slices, near_duplicates
 
 
 def brute_force(rows, width, percent):
@@ -28,7 +29,7 @@ def brute_force(rows, width, percent):
     return sorted(((key, len(x), least[find(i)]) for i, ((key, _), x) in enumerate(zip(rows, sets))), key=str)
 
 
-@pytest.mark.parametrize("width,percent,seed", [(4, 85, 1), (5, 80, 2), (2, 70, 3)])
+@pytest.mark.parametrize("width,percent,seed", [(4, 85, 1), (5, 80, 2), (2, 70, 3), (2, 50, 4)])
 def test_equals_brute_force(spark, documents, tmp_path, width, percent, seed):
     rng = random.Random(seed)
     words = [f"W{k}" for k in range(300)]
@@ -50,5 +51,15 @@ def test_equals_brute_force(spark, documents, tmp_path, width, percent, seed):
     assert sorted(map(tuple, got), key=str) == brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [20, 50, 60, 62, 85])
+def test_sets_of_the_most_different_sizes_share_a_key(percent):
+    rng, slices = np.random.default_rng(percent), Slices(percent)
+    for small in range(1, 150):
+        large = np.sort(rng.integers(0, 1 << 63, small * 100 // percent, dtype=np.uint64))
+        found = np.concatenate([np.sort(rng.permutation(large)[:small]), large])
+        keys, owner = slices.keys(found, np.array([0, small, len(found)]), np.zeros(len(found), bool))
+        assert np.isin(keys[owner == 0], keys[owner == 1]).any(), small
+
+
 def test_empty_table(documents, tmp_path):
     assert near_duplicates(documents([]), str(tmp_path)).count() == 0
