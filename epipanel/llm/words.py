@@ -102,12 +102,12 @@ def text_of(column: pa.ChunkedArray | pa.Array) -> Text:
     return Text(raw[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
-def split_words(text: Text, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def split_words(text: Text, fold_case: bool = False, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word and, by document, where its words begin in that list.
 
-    ``fold_case`` hashes A to Z as a to z.
+    ``fold_case`` hashes A to Z as a to z.  ``between`` marks the bytes that separate words.
     """
-    inside = ~_SPACE[text.data]
+    inside = ~between[text.data]
     before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     cuts = text.offsets[1:-1]
