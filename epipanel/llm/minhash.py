@@ -9,14 +9,14 @@ two sets.  Pairs that may link by this estimate are confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.similar_sets import link, names_of, shingle_sets
+from epipanel.llm.similar_sets import Chosen, link, names_of, shingle_sets
 from epipanel.llm.words import mix, text_of
 from epipanel.session import new_run_dir
 
@@ -76,38 +76,52 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
     equal = (percent / 100) * (1 - 2.0 ** -BITS) + 2.0 ** -BITS
     slack = 6 * np.sqrt(equal * (1 - equal) / HASHES) / (1 - 2.0 ** -BITS)
 
+    def sets_in(column: pa.Array, wanted: Callable[[np.ndarray], np.ndarray], seen: set[int]):
+        """By part: the sizes and names of all sets, which of them are wanted and new to ``seen``, and the shingles of these."""
+        for first, part in text_of(column).parts():
+            found, at = shingle_sets(part, width)
+            size, node = np.diff(at), names_of(found, at, width)
+            new = np.zeros(len(node), bool)
+            once = np.unique(node, return_index=True)[1]
+            once = once[(size[once] > 0) & wanted(node[once])]
+            new[[i for i in once if node[i] not in seen]] = True
+            seen.update(node[new].tolist())
+            yield first, size, node, new, found[np.repeat(new, size)], np.concatenate([[0], np.cumsum(size[new])])
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for first, part in text_of(batch.column("text")).parts():
-                found, at = shingle_sets(part, width)
-                size = np.diff(at)
-                node = names_of(found, at, width)
-                new = np.zeros(len(node), bool)
-                new[[i for i in np.unique(node, return_index=True)[1] if size[i] and node[i] not in seen]] = True
-                seen.update(node[new].tolist())
-                own = found[np.repeat(new, size)]
-                cut = np.concatenate([[0], np.cumsum(size[new])])
-                least = minima(own, cut) if new.any() else np.zeros((0, HASHES), np.uint32)
-                row = np.where(new, np.cumsum(new) - 1, -1)
-                of = pa.array(row, mask=~new)
-                bytes_ = pa.array([own[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(first, len(part)), "n": pa.array(size), "node": pa.array(node),
-                    "keys": _lists(band_keys(least)).take(of), "sketch": _lists(signatures(least)).take(of), "shingles": bytes_.take(of)})
+            for first, size, node, new, own, at in sets_in(batch.column("text"), lambda node: np.ones(len(node), bool), seen):
+                least = minima(own, at) if new.any() else np.zeros((0, HASHES), np.uint32)
+                of = pa.array(np.cumsum(new) - 1, mask=~new)
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, len(size)), "n": pa.array(size), "node": pa.array(node),
+                                       "keys": _lists(band_keys(least)).take(of), "sketch": _lists(signatures(least)).take(of)})
 
     kind = dict(texts.dtypes)["doc_id"]
-    (texts.mapInArrow(describe, f"doc_id {kind}, n long, node long, keys array<long>, sketch array<long>, shingles binary")
-     .write.parquet(f"{run_dir}/documents"))
+    texts.mapInArrow(describe, f"doc_id {kind}, n long, node long, keys array<long>, sketch array<long>").write.parquet(f"{run_dir}/documents")
     described = spark.read.parquet(f"{run_dir}/documents")
 
-    keys = described.where("keys is not null").select("node", F.explode("keys").alias("key"))
+    # Dealt out once by key, for the count and for the join.
+    keys = described.where("keys is not null").select("node", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
     keys.join(shared.select("key"), "key").select("key", "node").distinct().write.parquet(f"{run_dir}/members")
     members = spark.read.parquet(f"{run_dir}/members")
-    (described.where("keys is not null").join(members.select("node").distinct(), "node", "left_semi")
-     .select("node", "n", "sketch", "shingles").dropDuplicates(["node"]).write.parquet(f"{run_dir}/sets"))
-    labels = link(spark.read.parquet(f"{run_dir}/sets"), members, lambda a, b: estimate(a, b) + slack, percent, run_dir)
+    (described.where("keys is not null").select("node", "sketch").join(members.select("node").distinct(), "node", "left_semi")
+     .dropDuplicates(["node"]).write.parquet(f"{run_dir}/sketches"))
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        """Reads the texts again, so that the shingles of all other documents are never stored."""
+        chosen = spark.sparkContext.broadcast(Chosen(nodes))
+
+        def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[int] = set()
+            for batch in batches:
+                for _, size, node, new, own, at in sets_in(batch.column("text"), chosen.value, seen):
+                    yield pa.record_batch({"node": pa.array(node[new]), "n": pa.array(size[new]),
+                                           "shingles": pa.array([own[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
+        return texts.select("text").mapInArrow(shingles, "node long, n long, shingles binary").dropDuplicates(["node"])
+
+    labels = link(spark.read.parquet(f"{run_dir}/sketches"), members, sets_of, lambda a, b: estimate(a, b) + slack, percent, run_dir)
 
     grouped = (described.select("doc_id", "n", "node").join(labels, "node", "left")
                .select("doc_id", "n", F.coalesce("label", "node").alias("label")))

@@ -2,9 +2,10 @@
 
 Sets that share a key are compared by small sketches inside tasks.  Each first
 looks for its likeliest partner; that joins nearly all of a large group of near
-copies.  What remains are sets that share a key with another component.  They
-are compared in full with all members of that component, so no link is lost.
-Keys and components of any size are cut into tiles that fit a task.
+copies.  Components that may still link by their sketches form a family.  In it,
+all sets but those of its largest component are compared in full with all sets
+of other components, so no link is lost.  Keys and families of any size are cut
+into tiles that fit a task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.components import components
+from epipanel.llm.components import components, forest
 from epipanel.llm.words import Spans, Text, mix, split_words
 
 _NAME = np.uint64((1 << 62) - 1)
@@ -50,21 +51,20 @@ def names_of(found: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
 
 def _screen(members: DataFrame, sketches: DataFrame, likeness: Likeness, percent: int, nearest: bool, tile_rows: int = 8_000,
             task_rows: int = 300_000) -> DataFrame:
-    """Pairs of different labels that share a key and may link by their sketches.
+    """Links that the sketches allow between sets that share a key and have different labels.
 
-    ``members`` has ``key``, ``node``, ``label`` and ``size`` (of the label's
-    component).  Returns distinct rows ``a`` and ``label``: a set of the smaller
-    component and the larger component.  With ``nearest``, only the likeliest
-    partner of each set.
+    ``members`` has ``key``, ``node`` and ``label``.  With ``nearest``, returns
+    each set ``a`` with its likeliest partner ``b``.  Else ``a`` and ``b`` are
+    labels: links enough to connect all labels that may link.
     """
     def pairs(table: pa.Table) -> pa.Table:
         table = table.sort_by("tile")
-        tile, node, label, size = (table[c].to_numpy() for c in ("tile", "node", "label", "size"))
+        tile, node, label = (table[c].to_numpy() for c in ("tile", "node", "label"))
         flat = table["sketch"].combine_chunks()
         sketch = flat.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64).reshape(len(tile), -1)
         end = np.searchsorted(tile, tile, "right")
         best, partner = np.zeros(len(tile)), np.full(len(tile), -1)
-        held, row, step = [], np.arange(len(tile)), 0
+        held, row, step = (np.zeros(0, np.int64),) * 2, np.arange(len(tile)), 0
         while len(row):
             step += 1
             row = row[end[row] > row + step]
@@ -79,41 +79,39 @@ def _screen(members: DataFrame, sketches: DataFrame, likeness: Likeness, percent
                     more = like > best[x]
                     best[x[more]], partner[x[more]] = like[more], y[more]
             else:
-                less = (size[a] < size[b]) | (size[a] == size[b]) & (label[a] < label[b])
-                held.append(np.stack([np.where(less, node[a], node[b]), np.where(less, label[b], label[a])]))
-                if sum(h.shape[1] for h in held) > 2_000_000:
-                    held = [np.unique(np.concatenate(held, axis=1), axis=1)]
+                held = tuple(np.concatenate(x) for x in zip(held, (label[a], label[b])))
+                if len(held[0]) > 2_000_000:
+                    held = forest(*held)
         if nearest:
             found = np.flatnonzero(partner >= 0)
-            return pa.table({"a": node[found], "label": node[partner[found]], "like": best[found]})
-        rows = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *held], axis=1), axis=1)
-        return pa.table({"a": rows[0], "label": rows[1], "like": np.zeros(rows.shape[1])})
+            return pa.table({"a": node[found], "b": node[partner[found]], "like": best[found]})
+        a, b = forest(*held)
+        return pa.table({"a": a, "b": b, "like": np.zeros(len(a))})
 
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
     parts = F.ceil(F.col("n") / tile_rows).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiled = members.join(sizes.select("key", parts.alias("parts")), "key").select("node", "label", "size", F.explode(F.transform(
+    tiled = members.join(sizes.select("key", parts.alias("parts")), "key").select("node", "label", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1), lambda q: F.xxhash64("key", F.least(own, q), F.greatest(own, q)))).alias("tile"))
     tasks = max(1, -(-(sizes.agg(F.sum(F.col("n") * parts)).first()[0] or 0) // task_rows))
     found = (tiled.join(sketches, "node").withColumn("task", F.pmod(F.xxhash64("tile"), F.lit(tasks)))
-             .groupBy("task").applyInArrow(pairs, "a long, label long, like double"))
+             .groupBy("task").applyInArrow(pairs, "a long, b long, like double"))
     if nearest:
-        return found.groupBy("a").agg(F.max(F.struct("like", "label")).alias("best")).select("a", "best.label")
-    return found.select("a", "label").distinct()
+        return found.groupBy("a").agg(F.max(F.struct("like", "b")).alias("best")).select("a", "best.b")
+    return found.select("a", "b")
 
 
-def _confirm(asked: DataFrame, members: DataFrame, sets: DataFrame, task_shingles: int = 2_000_000) -> DataFrame:
-    """For each set ``a`` and component ``label`` asked for, the most similar member ``b`` of every tile, compared in full.
+def _confirm(asked: DataFrame, held: DataFrame, sets: DataFrame, percent: int, task_shingles: int = 2_000_000) -> DataFrame:
+    """Links (``a``, ``b``) between the sets asked for and those held in the same ``group``, compared in full.
 
-    ``members`` has ``label`` and ``node``; ``sets`` has ``node``, ``n`` and
-    ``shingles``.  Returns ``a``, ``b``, ``common`` and ``total``.
+    Both tables have ``group``, ``node`` and ``label``.  Sets of the same label
+    are not compared, and a set that links with several of a label gets one link.
     """
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("tile", "ascending"), ("asks", "ascending")])
-        tile, asks, node = (table[c].to_numpy() for c in ("tile", "asks", "node"))
-        blob = table["shingles"].combine_chunks()
-        out = []
-        for start, stop in zip(*(lambda cuts: (cuts, [*cuts[1:], len(tile)]))(np.flatnonzero(np.diff(tile, prepend=~tile[:1])))):
+        tile, asks, node, label = (table[c].to_numpy() for c in ("tile", "asks", "node", "label"))
+        blob, cuts, out = table["shingles"].combine_chunks(), np.flatnonzero(np.diff(tile, prepend=~tile[:1])), []
+        for start, stop in zip(cuts, [*cuts[1:], len(tile)]):
             middle = start + int(np.searchsorted(asks[start:stop], True))
             if middle in (start, stop):
                 continue
@@ -126,54 +124,76 @@ def _confirm(asked: DataFrame, members: DataFrame, sets: DataFrame, task_shingle
                 hit = np.zeros(len(known), np.int64)
                 hit[spot[known[spot] == own]] = 1
                 common = np.add.reduceat(hit[place], at[:-1])
-                total = len(own) + np.diff(at) - common
-                k = int(np.argmax(common / total))
-                out.append((node[i], node[start + k], common[k], total[k]))
-        a, b, common, total = np.array(out, np.int64).reshape(-1, 4).T
-        return pa.table({"a": a, "b": b, "common": common, "total": total})
-
-    sizes = sets.select("node", "n")
-    askers = asked.join(sizes.withColumnRenamed("node", "a"), "a")
-    holders = members.join(asked.select("label").distinct(), "label", "left_semi").join(sizes, "node")
+                linked = start + np.flatnonzero((common * 100 >= (len(own) + np.diff(at) - common) * percent) & (label[start:middle] != label[i]))
+                out += [(node[i], node[k]) for k in linked[np.unique(label[linked], return_index=True)[1]]]
+        a, b = np.array(out, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    asked, held = (rows.join(sets.select("node", "n"), "node") for rows in (asked, held.join(asked.select("group").distinct(), "group", "left_semi")))
     parts = F.ceil(F.sum("n") / task_shingles).cast("int")
-    cut = askers.groupBy("label").agg(parts.alias("left")).join(holders.groupBy("label").agg(parts.alias("right")), "label")
+    cut = asked.groupBy("group").agg(parts.alias("left")).join(held.groupBy("group").agg(parts.alias("right")), "group")
 
-    def dealt(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
-        met = F.transform(F.sequence(F.lit(0), F.col(other) - 1), lambda q: F.xxhash64("label", *(("part", q) if own == "left" else (q, "part"))))
-        return (rows.join(cut, "label").withColumn("part", F.pmod(F.xxhash64(column), F.col(own)).cast("int"))
-                .select(F.col(column).alias("node"), F.lit(own == "left").alias("asks"), "n", F.explode(met).alias("tile")))
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        met = F.transform(F.sequence(F.lit(0), F.col(other) - 1), lambda q: F.xxhash64("group", *(("part", q) if own == "left" else (q, "part"))))
+        return (rows.join(cut, "group").withColumn("part", F.pmod(F.xxhash64("node"), F.col(own)).cast("int"))
+                .select("node", "label", "n", F.lit(own == "left").alias("asks"), F.explode(met).alias("tile")))
 
-    rows = dealt(askers, "a", "left", "right").union(dealt(holders, "node", "right", "left"))
+    rows = dealt(asked, "left", "right").union(dealt(held, "right", "left"))
     tasks = max(1, -(-(rows.agg(F.sum("n")).first()[0] or 0) // task_shingles))
     return (rows.drop("n").join(sets.select("node", "shingles"), "node").withColumn("task", F.pmod(F.xxhash64("tile"), F.lit(tasks)))
-            .groupBy("task").applyInArrow(compare, "a long, b long, common long, total long"))
+            .groupBy("task").applyInArrow(compare, "a long, b long"))
+
+
+class Chosen:
+    """Tells which sets were chosen, by name: all that were, and a few others.
+
+    The table sent to all tasks has one bit for each of 16 cells a set, but
+    never more than 2**most_log2 bits, whatever the input's size.
+    """
+
+    def __init__(self, nodes: DataFrame, most_log2: int = 27):
+        log2 = min(most_log2, max(10, (16 * nodes.count()).bit_length()))
+        self.shift = 62 - log2
+        cells = nodes.select(F.shiftright("node", self.shift).alias("cell"))
+        found = cells.groupBy(F.shiftright("cell", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits")).toArrow()
+        self.words = np.zeros(1 << log2 - 6, np.int64)
+        self.words[found["word"].to_numpy()] = found["bits"].to_numpy()
+
+    def __call__(self, node: np.ndarray) -> np.ndarray:
+        cell = node >> self.shift
+        return (self.words[cell >> 6] >> (cell & 63) & 1).astype(bool)
 
 
-def link(sets: DataFrame, members: DataFrame, likeness: Likeness, percent: int, run_dir: str) -> DataFrame:
+def link(sketches: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], likeness: Likeness, percent: int, run_dir: str) -> DataFrame:
     """The component (``label``, its smallest node) of every set that links with another one.
 
-    ``sets`` has one row for each set: ``node``, ``n``, ``sketch`` (array<long>)
-    and ``shingles`` (sorted 64-bit hashes).  ``members`` has the distinct rows
-    ``key`` and ``node``.  Sets that share a key link when their Jaccard
-    similarity is at least ``percent`` / 100.  All tables are written below
-    ``run_dir``.
+    ``members`` has the distinct rows ``key`` and ``node``, ``sketches`` one row
+    for each node with its ``sketch`` (array<long>).  Sets that share a key link
+    when their Jaccard similarity is at least ``percent`` / 100.  ``sets_of``
+    gets the table of those ``node``s whose sketches allow a link, and returns
+    at least these, once each, with their size ``n`` and ``shingles`` (sorted
+    64-bit hashes).  All tables are written below ``run_dir``.
     """
-    spark, sketches = sets.sparkSession, sets.select("node", "sketch")
+    spark = sketches.sparkSession
 
     def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{run_dir}/{name}")
         return spark.read.parquet(f"{run_dir}/{name}")
 
-    linked = F.col("common") * 100 >= F.col("total") * percent
-    alone = members.select("key", "node", F.col("node").alias("label"), F.lit(1).cast("long").alias("size"))
-    asked = written(_screen(alone, sketches, likeness, percent, nearest=True), "nearest")
-    pivots = asked.select("label", F.col("label").alias("node")).distinct()
-    first = written(_confirm(asked, pivots, sets).where(linked).select("a", "b"), "first-links")
+    members = members.select("key", "node", F.col("node").alias("label"))
+    asked = written(_screen(members, sketches, likeness, percent, nearest=True), "nearest")
+    likely = asked.select(F.col("a").alias("node"))
+    sets = written(sets_of(likely), "sets")
+    pairs = asked.select(F.col("b").alias("group"), F.col("a").alias("node"), F.col("a").alias("label"))
+    partners = asked.select(F.col("b").alias("group"), F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    first = written(_confirm(pairs, partners, sets, percent), "first-links")
     labels = components(first, f"{run_dir}/first-components")
 
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    named = written(members.select("node").distinct().join(labels.join(sizes, "label"), "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label"), F.coalesce("size", F.lit(1)).cast("long").alias("size")), "named")
-    rest = written(_screen(members.join(named, "node"), sketches, likeness, percent, nearest=False), "open")
-    more = written(_confirm(rest, named.select("label", "node"), sets).where(linked).select("a", "b"), "more-links")
+    named = written(likely.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "named")
+    families = components(_screen(members.drop("label").join(named, "node"), sketches, likeness, percent, nearest=False), f"{run_dir}/families")
+    families = families.select(F.col("node").alias("label"), F.col("label").alias("group"))
+    sizes = named.join(families, "label").groupBy("group", "label").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("group").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
+    held = written(named.join(families, "label").join(largest, "group"), "open")
+    more = written(_confirm(held.where("label <> largest").drop("largest"), held.drop("largest"), sets, percent), "more-links")
     return components(first.union(more), f"{run_dir}/components")
