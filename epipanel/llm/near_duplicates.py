@@ -6,9 +6,9 @@ slices of the shingle universe: two sets that differ in at most h shingles
 agree on one of h + 1 slices, so linked documents always meet in a region.
 Shingles that very many documents share stay out of the slices, so strangers
 hardly ever meet.  Within the regions each document then belongs to the
-cell of its nearest pivot.  A document outside the main group of a region
-becomes a pivot of the next round, the triangle inequality keeps those few that
-may lie near it, and rounds go on until every region holds one component.
+cell of its nearest pivot.  By the triangle inequality, two documents of a cell
+can only link if they lie about as far from its pivot; this and the parities of
+their shingles decide which are compared in full.
 """
 
 from __future__ import annotations
@@ -17,32 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm import lookup
-from epipanel.llm.components import components
+from epipanel.llm.similar_sets import link, names_of, shingle_sets
 from epipanel.llm.sketch import frequent_keys, repeated_keys
 from epipanel.llm.words import Spans, mix, split_words, text_of, within
 from epipanel.session import new_run_dir
 
-_NODE = np.uint64((1 << 62) - 1)
-
-
-def shingle_sets(part, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of each document, and where each document's begin."""
-    hashes, at = split_words(part, fold_case=True)
-    sizes = np.diff(at)
-    count = np.where(sizes >= width, sizes - width + 1, np.minimum(sizes, 1))
-    first = np.repeat(at[:-1] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-    doc = np.repeat(np.arange(len(sizes)), count)
-    found = Spans(hashes).hash(first, first + np.minimum(width, sizes)[doc])
-    order = np.lexsort((found, doc))
-    found, doc = found[order], doc[order]
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (doc[1:] != doc[:-1])
-    return found[new], np.searchsorted(doc[new], np.arange(len(sizes) + 1))
-
 
 def parities(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Four 64-bit words for each set: bit k tells whether an odd number of its shingles fall on k.
@@ -129,7 +112,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text", chunk_bytes: int = 12 << 20, pivots: int = 2) -> DataFrame:
+                    text_col: str = "text", chunk_bytes: int = 12 << 20) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles reach a Jaccard similarity of ``percent`` / 100.
 
     Words are lower-cased.  A text with fewer words has one shingle, all of
@@ -154,9 +137,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
     def given(column):
         for first, part in text_of(column).parts():
             found, at = shingle_sets(part, width)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(found ^ np.uint64(width)))])
-            node = (mix(sums[at[1:]] - sums[at[:-1]]) & _NODE).astype(np.int64)
-            yield first, found, at, node, *slices.keys(found, at, frequent.value(found))
+            yield first, found, at, names_of(found, at, width), *slices.keys(found, at, frequent.value(found))
 
     def once(batch: pa.RecordBatch):
         """Keys of different sets: copies within a batch count once."""
@@ -218,7 +199,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
      .applyInArrow(describe, f"doc_id {ids}, n_shingles long, node long, pivot long, parity array<long>, shingles binary, regions array<long>")
      .write.parquet(f"{run_dir}/documents"))
     described = spark.read.parquet(f"{run_dir}/documents")
-    labels = _link(described.where("pivot is not null"), run_dir, percent, pivots)
+    labels = _link(described.where("pivot is not null"), run_dir, percent)
 
     grouped = (described.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
                .withColumn("label", F.coalesce("label", "node")))
@@ -227,41 +208,32 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _link(sets: DataFrame, run_dir: str, percent: int, pivots: int) -> DataFrame:
+def _link(sets: DataFrame, run_dir: str, percent: int) -> DataFrame:
     """Component labels of all sets that link with another one."""
-    spark, linked = sets.sparkSession, F.col("common") * 100 >= F.col("total") * percent
-    _compare(sets.where("pivot <> node").select(F.col("node").alias("a"), F.col("pivot").alias("b")), sets).write.parquet(f"{run_dir}/pairs-0")
-    homes = spark.read.parquet(f"{run_dir}/pairs-0").select(
-        F.col("a").alias("node"), F.col("b").alias("home"), (1 - F.col("common") / F.col("total")).alias("far"))
-    members = sets.select("node", F.explode("regions").alias("region"))
-    facts = sets.select("node", "n_shingles", "parity").join(homes, "node", "left")
-    step, most, labels = 0, 1 - percent / 100 + 1e-9, None
-    while True:
-        links = spark.read.parquet(f"{run_dir}/pairs-{step}").where(linked).select("a", "b")
-        links = links if labels is None else links.union(labels.select("node", "label"))
-        labels = components(links, f"{run_dir}/components-{step}")
-        named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        # The largest component of each region stays; of all others, the first documents become pivots, eight times as many each round.
-        groups = named.groupBy("region", "label").agg(F.count("*").alias("n"))
-        main = groups.groupBy("region").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-        active = named.join(main.select("region", F.col("main.label").alias("main")), "region")
-        step += 1
-        active.write.parquet(f"{run_dir}/regions-{step}")
-        active = spark.read.parquet(f"{run_dir}/regions-{step}")
-        order = Window.partitionBy("region").orderBy("node")
-        chosen = active.where("label <> main").withColumn("k", F.row_number().over(order)).where(F.col("k") <= pivots << 3 * min(step - 1, 12))
-        if not chosen.take(1):
-            return labels
-        away = active.select("region", "node", "label").join(facts, "node")
-        new = (chosen.select("region", "node", "label").join(facts, "node")
-               .select("region", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "n_shingles", "parity", "home", "far")]))
-        differ = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(4)), F.lit(0))
-        pairs = (away.join(new, "region").where("label <> label_b")
-                 .where(differ * (100 + percent) <= (F.col("n_shingles") + F.col("n_shingles_b")) * (100 - percent))
-                 .where(F.coalesce(F.col("home") != F.col("home_b"), F.lit(True)) | (F.abs(F.col("far") - F.col("far_b")) <= most))
-                 .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
-        _compare(pairs, sets).write.parquet(f"{run_dir}/pairs-{step}")
-        members = active.join(chosen.select("region", "node"), ["region", "node"], "left_anti").select("node", "region")
+    spark, apart = sets.sparkSession, 1_000_000
+    _compare(sets.where("pivot <> node").select(F.col("node").alias("a"), F.col("pivot").alias("b")), sets).write.parquet(f"{run_dir}/cells")
+    cells = spark.read.parquet(f"{run_dir}/cells").select(
+        F.col("a").alias("node"), F.col("b").alias("cell"), F.floor((1 - F.col("common") / F.col("total")) * apart).alias("far"))
+    # The distance to the pivot, in millionths; a set without another pivot is its own.
+    place = F.array("n_shingles", F.coalesce("cell", "node"), F.coalesce("far", F.lit(0).cast("long")))
+    sets.select("node", "n_shingles", "parity").join(cells, "node", "left").select(
+        "node", F.concat("parity", place).alias("sketch")).write.parquet(f"{run_dir}/sketches")
+
+    def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The similarity of two sets if they differ no more than their parities do, or 0 where their distances to one pivot exclude a link."""
+        differ = np.bitwise_count(a[:, :4] ^ b[:, :4]).sum(axis=1, dtype=np.int64)
+        m, x, f = a[:, 4:].astype(np.int64).T
+        n, y, g = b[:, 4:].astype(np.int64).T
+        excluded = (x == y) & (np.abs(f - g) > apart * (100 - percent) // 100 + 1)
+        # Sets of very different sizes differ in that many shingles at least.
+        differ = np.maximum(differ, np.abs(m - n))
+        return np.where(excluded, 0.0, (m + n - differ) / (m + n + differ))
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        return sets.join(nodes, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), "shingles")
+
+    members = sets.select("node", F.explode("regions").alias("key"))
+    return link(spark.read.parquet(f"{run_dir}/sketches"), members, sets_of, likeness, percent, run_dir)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

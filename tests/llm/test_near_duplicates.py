@@ -8,7 +8,7 @@ from tests.llm.groups import brute_force, similar_texts
 @pytest.mark.parametrize("width,percent,seed", [(4, 85, 1), (5, 80, 2), (2, 70, 3), (2, 50, 4)])
 def test_equals_brute_force(spark, documents, tmp_path, width, percent, seed):
     rows = similar_texts(seed)
-    got = near_duplicates(documents(rows), str(tmp_path), width, percent, chunk_bytes=20_000, pivots=3).collect()
+    got = near_duplicates(documents(rows), str(tmp_path), width, percent, chunk_bytes=20_000).collect()
     assert sorted(map(tuple, got), key=str) == brute_force(rows, width, percent)
 
 
