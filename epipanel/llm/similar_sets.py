@@ -63,12 +63,13 @@ def _screen(members: DataFrame, sketches: DataFrame, likeness: Likeness, percent
         flat = table["sketch"].combine_chunks()
         sketch = flat.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64).reshape(len(tile), -1)
         end = np.searchsorted(tile, tile, "right")
+        names, own = np.unique(label, return_inverse=True)
         best, partner = np.zeros(len(tile)), np.full(len(tile), -1)
-        held, row, step = (np.zeros(0, np.int64),) * 2, np.arange(len(tile)), 0
+        group, held, waiting, row, step = own, [], 0, np.arange(len(tile)), 0
         while len(row):
             step += 1
             row = row[end[row] > row + step]
-            a = row[label[row] != label[row + step]]
+            a = row[group[row] != group[row + step]]
             b = a + step
             like = likeness(sketch[a], sketch[b])
             keep = like * 100 >= percent
@@ -78,15 +79,20 @@ def _screen(members: DataFrame, sketches: DataFrame, likeness: Likeness, percent
                 for x, y in ((a, b), (b, a)):
                     more = like > best[x]
                     best[x[more]], partner[x[more]] = like[more], y[more]
-            else:
-                held = tuple(np.concatenate(x) for x in zip(held, (label[a], label[b])))
-                if len(held[0]) > 2_000_000:
-                    held = forest(*held)
+                continue
+            held.append((group[a], group[b]))
+            waiting += len(a)
+            if waiting and (waiting > len(tile) // 4 or not len(row)):
+                # Labels that are connected by now need no more links.
+                to = np.arange(len(names))
+                hung, root = forest(*map(np.concatenate, zip(*held)))
+                to[hung] = root
+                group, held, waiting = to[group], [], 0
         if nearest:
             found = np.flatnonzero(partner >= 0)
             return pa.table({"a": node[found], "b": node[partner[found]], "like": best[found]})
-        a, b = forest(*held)
-        return pa.table({"a": a, "b": b, "like": np.zeros(len(a))})
+        a, b = np.unique(np.stack([own, group])[:, own != group], axis=1)
+        return pa.table({"a": names[a], "b": names[b], "like": np.zeros(len(a))})
 
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
     parts = F.ceil(F.col("n") / tile_rows).cast("int")
@@ -190,7 +196,8 @@ def link(sketches: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame],
     labels = components(first, f"{run_dir}/first-components")
 
     named = written(likely.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "named")
-    families = components(_screen(members.drop("label").join(named, "node"), sketches, likeness, percent, nearest=False), f"{run_dir}/families")
+    likely_links = written(_screen(members.drop("label").join(named, "node"), sketches, likeness, percent, nearest=False), "likely-links")
+    families = components(likely_links, f"{run_dir}/families")
     families = families.select(F.col("node").alias("label"), F.col("label").alias("group"))
     sizes = named.join(families, "label").groupBy("group", "label").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("group").agg(F.max(F.struct("size", "label"))["label"].alias("largest"))
