@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -113,6 +114,33 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.lit(len(fit.bundle.features)).cast("int").alias("n_features"), "rmse", "r2")
 
 
+def compare_models(rows: DataFrame, features: Sequence[str], run: str) -> DataFrame:
+    """Holdout errors of a linear model, boosted trees, the forest and the naive forecast, best first.
+
+    ``rows`` has ``entity``, ``obs_date``, ``label``, ``split`` and the features.
+    """
+    keep = ["entity", "obs_date", "label", "split"]
+    stats = ev.collect_stats(ev.scaler_statistics(rows.where("split = 'train'"), features))
+    scaled = write_parquet(md.standardized(rows, stats, features, keep), f"{run}/scaled")
+    train_rows, test_rows = scaled.where("split = 'train'").cache(), md.assembler(features).transform(scaled.where("split = 'test'"))
+    try:
+        fitted = {"linear": md.fit_linear(train_rows, features), "boosted_trees": md.fit_boosted(train_rows, features),
+                  "forest": md.fit_forest(train_rows, features, md.ForestParams())}
+    finally:
+        train_rows.unpersist()
+    predictions = {name: model.transform(test_rows) for name, model in fitted.items()}
+    predictions["naive"] = ev.baseline_predictions(rows.where("split = 'test'"))
+    told = reduce(DataFrame.union, [ev.regression_metrics(p).select(F.lit(name).alias("model"), "n_test", "rmse", "r2") for name, p in predictions.items()])
+    # Four rows, whatever the input.
+    return write_parquet(told.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("rmse", "model"))), f"{run}/comparison")
+
+
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four forecasting models on one holdout, to choose between them."""
+    run = new_run_dir(spark, "model_comparison")
+    return compare_models(_split_rows(spark, tables_dir, run), FEATURES, run)
+
+
 def forecast_all_municipalities(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Next-day forecast of every municipality from its latest panel day, written as the forecasts table.
 

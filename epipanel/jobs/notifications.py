@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import bounded_broadcast
 from epipanel.plans import attributes as attr
 from epipanel.plans import notifications as nt
 from epipanel.plans import surveillance as sv
@@ -122,8 +123,6 @@ def _incidence_by_state(spark: SparkSession, tables_dir: str, period) -> DataFra
     Lines are first reduced to (entity, period) counts, so the join to the
     municipality states sees one row per key rather than one per line.
     """
-    from epipanel.operators.joins import bounded_broadcast
-
     munis = read_table(spark, tables_dir, "municipalities")
     valid = nt.valid_lines(_lines(spark, tables_dir))
     per_period = valid.groupBy("entity", period("obs_date").alias("period")).agg(F.count(F.lit(1)).alias("n"))
@@ -155,6 +154,13 @@ def classification_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.classification_by_month(nt.current_versions(_lines(spark, tables_dir)))
 
 
+def monthly_bulletin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cases by current classification for municipalities, states and the country; written as the bulletin table."""
+    states = bounded_broadcast(attr.state_of_entity(read_table(spark, tables_dir, "municipalities")), attr.MAX_ATTRIBUTE_ROWS)
+    return write_parquet(nt.monthly_bulletin(nt.current_versions(_lines(spark, tables_dir)), states),
+                         f"{new_run_dir(spark, 'monthly_bulletin')}/bulletin")
+
+
 # DuckDB statements stating what the jobs above return, over the raw tables
 # registered as views under their own names.  Tests compare each job with its
 # statement.
@@ -351,3 +357,17 @@ SELECT CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS n_notif
        CAST(count(*) FILTER (WHERE c IS NULL OR c NOT IN ('10', '11', '12', '5', '8')) AS BIGINT) AS n_unclassified
 FROM cur GROUP BY 1
 """])
+
+MONTHLY_BULLETIN_SQL = f"""
+WITH {VALID_LINES_CTE.replace("FROM case_notifications", f"FROM ({UPSERT_NOTIFICATIONS_SQL})")},
+states AS (SELECT CAST(codigo_ibge // 10 AS VARCHAR) AS entity, arg_min(uf, codigo_ibge) AS uf FROM municipalities GROUP BY 1),
+placed AS (SELECT entity, coalesce(uf, '') AS uf, CAST(date_trunc('month', obs_date) AS DATE) AS month, classi_fin FROM valid LEFT JOIN states USING (entity)),
+levels AS (SELECT 'municipality' AS level, entity AS code, month, classi_fin FROM placed
+           UNION ALL SELECT 'state', uf, month, classi_fin FROM placed
+           UNION ALL SELECT 'country', '', month, classi_fin FROM placed),
+told AS (SELECT level, code, month, count(*) AS cases, count(*) FILTER (classi_fin IN ('10', '11', '12')) AS confirmed,
+                count(*) FILTER (classi_fin = '5') AS discarded, count(*) FILTER (classi_fin IS NULL OR classi_fin NOT IN ('10', '11', '12', '5')) AS pending
+         FROM levels GROUP BY ALL)
+SELECT t.*, coalesce(b.cases, 0) AS year_before
+FROM told t LEFT JOIN told b ON b.level = t.level AND b.code = t.code AND b.month = t.month - INTERVAL 1 YEAR
+"""

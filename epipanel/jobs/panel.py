@@ -8,26 +8,30 @@ from epipanel.plans import attributes as attr
 from epipanel.plans import notifications as nt
 from epipanel.plans import panel as pn
 from epipanel.plans import weather as wt
+from epipanel.operators.asof import attach_earlier
 from epipanel.session import new_run_dir
 from epipanel.jobs.notifications import VALID_LINES_CTE
-from epipanel.jobs.weather import CLEAN_ATTRIBUTES_CTE, SMOOTHED_WEATHER_CTE, TYPED_READINGS_CTE
+from epipanel.jobs.weather import CLEAN_ATTRIBUTES_CTE, DAILY_READINGS_CTE, SMOOTHED_WEATHER_CTE, TYPED_READINGS_CTE
 from epipanel.plans.attributes import INDICATORS as _IND
 from epipanel.plans.weather import MEAN_COLUMNS as _MEANS
+from epipanel.sources.feeds import load_table, scan_readings
 from epipanel.sources.sinks import write_csv, write_parquet
-from epipanel.sources.tables import read_table
+from epipanel.sources.tables import MEASURES, read_table
+
+
+def inputs_of(notifications: DataFrame, readings: DataFrame, municipalities: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(smoothed weather, daily counts, attributes by entity) as lazy plans over the three feeds."""
+    return (wt.smoothed(wt.daily_readings(wt.typed_readings(readings))), nt.daily_counts(nt.valid_lines(notifications)),
+            attr.attributes_by_entity(municipalities))
 
 
 def panel_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(smoothed weather, daily counts, attributes by entity) as lazy plans over the feed tables."""
-    counts = nt.daily_counts(nt.valid_lines(read_table(spark, tables_dir, "case_notifications")))
-    smooth = wt.smoothed(wt.daily_readings(wt.typed_readings(read_table(spark, tables_dir, "weather_readings"))))
-    attributes = attr.attributes_by_entity(read_table(spark, tables_dir, "municipalities"))
-    return smooth, counts, attributes
+    return inputs_of(*[read_table(spark, tables_dir, t) for t in ("case_notifications", "weather_readings", "municipalities")])
 
 
-def write_panel_tables(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+def write_panel_tables(inputs: tuple[DataFrame, DataFrame, DataFrame], run: str) -> DataFrame:
     """Write the daily counts, the smoothed weather and the panel (delimited text with a header)."""
-    smooth, counts, attributes = panel_inputs(spark, tables_dir)
+    smooth, counts, attributes = inputs
     counts = write_parquet(counts, f"{run}/daily_counts")
     smooth = write_parquet(smooth, f"{run}/smoothed_weather")
     return write_csv(pn.join_panel(smooth, counts, attributes), f"{run}/panel")
@@ -46,7 +50,17 @@ def write_training_table(spark: SparkSession, tables_dir: str, run: str) -> Data
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The municipality-by-day panel; writes the daily counts, the smoothed weather and the panel (with a header)."""
-    return write_panel_tables(spark, tables_dir, new_run_dir(spark, "build_panel"))
+    return write_panel_tables(panel_inputs(spark, tables_dir), new_run_dir(spark, "build_panel"))
+
+
+def panel_from_files(spark: SparkSession, notifications: str, weather: str, attributes: str) -> DataFrame:
+    """The same panel from delivered files, each argument a path pattern; also writes the weather lines that can't be read."""
+    run = new_run_dir(spark, "panel_from_files")
+    readings = write_parquet(scan_readings(spark, weather), f"{run}/weather_lines")
+    write_parquet(readings.where("error is not null").select("file_name", "text", "error"), f"{run}/rejected_weather_lines")
+    inputs = inputs_of(load_table(spark, notifications, "case_notifications"), readings.where("error is null"),
+                       load_table(spark, attributes, "municipalities"))
+    return write_panel_tables(inputs, run)
 
 
 def panel_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +73,13 @@ def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_training_table(spark, tables_dir, new_run_dir(spark, "build_training_set"))
 
 
+def case_days_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every case day with the latest earlier weather and the means of the seven days before, whether or not it has a reading itself."""
+    counts = nt.daily_counts(nt.valid_lines(read_table(spark, tables_dir, "case_notifications")))
+    daily = wt.daily_readings(wt.typed_readings(read_table(spark, tables_dir, "weather_readings")))
+    return attach_earlier(counts, daily, ["entity"], "obs_date", MEASURES)
+
+
 def unmatched_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per municipality: valid cases, cases on days without a reading (lost from the panel), and whether it has readings."""
     valid = nt.valid_lines(read_table(spark, tables_dir, "case_notifications"))
@@ -138,3 +159,14 @@ def reference_order_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     attributes = attr.attributes_by_entity(read_table(spark, tables_dir, "municipalities"))
     run = new_run_dir(spark, "reference_order_panel")
     return write_parquet(stacked_panel(typed, counts, attributes, run), f"{run}/stacked_panel")
+
+_EARLIER = "FROM daily r WHERE r.entity = c.entity AND r.obs_date < c.obs_date"
+CASE_DAYS_WITH_WEATHER_SQL = f"""
+WITH {VALID_LINES_CTE}, {DAILY_READINGS_CTE},
+counts AS (SELECT entity, obs_date, count(*) AS cases FROM valid GROUP BY ALL),
+dated AS (SELECT *, (SELECT max(r.obs_date) {_EARLIER}) AS reading_date FROM counts c)
+SELECT c.entity, c.obs_date, c.cases, c.reading_date, CAST(c.obs_date - c.reading_date AS INT) AS age_days,
+       {", ".join(f"r.{m} AS {m}_last" for m in MEASURES)},
+       {", ".join(f"(SELECT avg(r.{m}) {_EARLIER} AND r.obs_date >= c.obs_date - 7) AS {m}_7d" for m in MEASURES)}
+FROM dated c LEFT JOIN daily r ON r.entity = c.entity AND r.obs_date = c.reading_date
+"""

@@ -10,24 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.delimited import fields
 from epipanel.functions.names import RAW_DATE_NAME, clean_name, clean_name_expr
 from epipanel.functions.parsing import key_from_file_name, parse_decimal, parse_iso_date, strip_space
 from epipanel.operators.windows import fill_gaps, trailing_mean_columns
 
-# One field with the separator before it: quoted (two quotes stand for one), or anything up to the next separator.
-FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
 # Values of one measure and day that differ by less, relative to their size, are equal.
 ROUNDING = 1e-9
 
 
-def fields(line: Column) -> Column:
-    """The fields of a delimited line, without their quotes."""
-    found = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), F.lit(1))
-    quoted = r'(?s)^"(.*)"$'
-    return F.transform(found, lambda f: F.when(f.rlike(quoted), F.replace(F.regexp_replace(f, quoted, "$1"), F.lit('""'), F.lit('"')))
-                       .otherwise(f))
-
-
 def delivered_lines(uploads: DataFrame) -> DataFrame:
     """One row per non-blank data line: its upload, ``obs_date`` (null if not a real date) and ``cells`` (measure, value).
 

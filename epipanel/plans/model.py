@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +83,17 @@ def predict(bundle: Bundle, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return bundle.forest.transform(assembled).select(*keep, "prediction")
 
 
+def fit_linear(train_scaled: DataFrame, features: Sequence[str], label: str = "label"):
+    """Least squares with an intercept."""
+    return LinearRegression(labelCol=label).fit(assembler(features).transform(train_scaled).select("features", label))
+
+
+def fit_boosted(train_scaled: DataFrame, features: Sequence[str], seed: int = 42, label: str = "label"):
+    """Gradient-boosted trees for squared error: 50 trees of depth 4, each a tenth of its fit."""
+    trees = GBTRegressor(labelCol=label, maxIter=50, maxDepth=4, stepSize=0.1, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
+    return trees.fit(assembler(features).transform(train_scaled).select("features", label))
+
+
 def importance_ranking(spark: SparkSession, forest: RandomForestRegressionModel,
                        features: Sequence[str]) -> DataFrame:
     """Impurity importance per feature (summing to 1) with a 1-based rank, ties by name."""

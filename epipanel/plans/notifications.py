@@ -196,6 +196,29 @@ def top_entities_by_month(valid: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("month", "rank", "entity", "cases")
 
 
+def monthly_bulletin(current: DataFrame, states: DataFrame) -> DataFrame:
+    """Current notifications per month for every municipality, every state and the country, next to the year before.
+
+    ``states`` has one row per entity with its ``uf``.  Lines are first counted
+    per municipality and month; all three levels come from one pass over these
+    counts, so they add up to each other.
+    """
+    kind = F.coalesce("classi_fin", F.lit(""))
+    kinds = {"cases": F.lit(True), "confirmed": kind.isin(CONFIRMED_CODES), "discarded": kind.isin(DISCARDED_CODES)}
+    valid = valid_lines(current).select("entity", month_start("obs_date").alias("month"), "classi_fin")
+    counts = valid.groupBy("entity", "month").agg(*[F.count_if(test).alias(name) for name, test in kinds.items()])
+    placed = counts.join(states, "entity", "left").select("entity", F.coalesce("uf", F.lit("")).alias("uf"), "month", *kinds)
+    month = F.col("month")
+    levels = placed.groupingSets([[month, "entity"], [month, "uf"], [month]], month, "entity", "uf").agg(
+        F.grouping("entity").alias("no_entity"), F.grouping("uf").alias("no_uf"), *[F.sum(c).alias(c) for c in kinds])
+    level = F.when(F.col("no_entity") == 0, "municipality").when(F.col("no_uf") == 0, "state").otherwise("country")
+    told = levels.select(level.alias("level"), F.coalesce("entity", "uf", F.lit("")).alias("code"), "month", *kinds,
+                         (F.col("cases") - F.col("confirmed") - F.col("discarded")).alias("pending"))
+    number = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy("level", "code").orderBy(number).rangeBetween(-12, -12)
+    return told.withColumn("year_before", F.coalesce(F.sum("cases").over(before), F.lit(0)))
+
+
 def classification_by_month(current: DataFrame) -> DataFrame:
     """Current versions of valid notifications per notification month, by final classification.
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from epipanel.sources.feeds import scan_attributes, scan_notifications, scan_readings, scan_request_readings
+from epipanel.sources.feeds import load_table, scan_readings, scan_request_readings
 
 
 # Every feed file below is made up for the test.
@@ -14,41 +14,36 @@ def write_text(path, lines):
 
 
 def test_notifications_bind_by_name(spark, tmp_path):
-    d = tmp_path / "notifications"
-    d.mkdir()
-    write_text(d / "a.csv", ["DT_NOTIFIC,ID_MUNICIP,CS_SEXO", "20240105,317010,F", "20240106,317010,M"])
-    write_text(d / "b.csv", ["CS_SEXO,ID_MUNICIP,DT_NOTIFIC", "F,355030,20240107"])
-    rows = scan_notifications(spark, str(d / "*.csv"), ["DT_NOTIFIC", "ID_MUNICIP"]).collect()
-    got = sorted((r["DT_NOTIFIC"], r["ID_MUNICIP"], r["source_file"]) for r in rows)
-    assert got == [("20240105", "317010", "a.csv"), ("20240106", "317010", "a.csv"), ("20240107", "355030", "b.csv")]
-
-
-def test_readings_key_from_file_name_and_layouts(spark, tmp_path):
-    d = tmp_path / "climate"
-    d.mkdir()
-    write_text(d / "317010-a.csv", ["Data Medicao;TEMP. MEDIA DO DIA (°C);CHUVA ACUMULADA NO DIA (mm);",
-                                    "2024-01-05;23,4;1,0;"])
-    write_text(d / "355030.csv", ["Data  Medicao ;CHUVA ACUMULADA NO DIA (mm)", "2024-01-05;2,5"])
-    rows = {r["entity"]: r.asDict() for r in scan_readings(spark, str(d / "*.csv")).collect()}
-    assert set(rows) == {"317010", "355030"}
-    assert rows["317010"]["TEMP_MEDIA_DO_DIA_C"] == "23,4" and rows["317010"]["CHUVA_ACUMULADA_NO_DIA_mm"] == "1,0"
-    assert rows["355030"]["TEMP_MEDIA_DO_DIA_C"] is None and rows["355030"]["Data_Medicao"] == "2024-01-05"
-    assert not any(k.startswith("_c") for k in rows["317010"])
-
-
-def test_request_files_keep_whole_stem(spark, tmp_path):
-    d = tmp_path / "uploads"
-    d.mkdir()
-    write_text(d / "req-01.csv", ["Data Medicao;TEMP. MEDIA DO DIA (°C)", "2024-01-05;23,4", "2024-01-06;24,0"])
-    rows = scan_request_readings(spark, str(d / "*.csv")).collect()
-    assert {r["request_id"] for r in rows} == {"req-01"} and len(rows) == 2
-
-
-def test_attributes_clean_names(spark, tmp_path):
-    p = tmp_path / "ips.csv"
-    write_text(p, ["Código IBGE,Município,IPS Geral", "3170107,Alfa,61.5"])
-    r = scan_attributes(spark, str(p)).first()
-    assert r["Código_IBGE"] == 3170107 and r["IPS_Geral"] == 61.5
+    write_text(tmp_path / "a.csv", ["DT_NOTIFIC,ID_MUNICIP,CS_SEXO", "20240105,317010,F", "20240106,317010,M"])
+    write_text(tmp_path / "b.csv", ['"CS_SEXO",ID_MUNICIP,"A,B",DT_NOTIFIC', "F,355030,x,20240107"])
+    rows = load_table(spark, str(tmp_path / "*.csv"), "case_notifications").collect()
+    assert sorted((r.dt_notific, r.id_municip, r.cs_sexo) for r in rows) == [("20240105", "317010", "F"), ("20240106", "317010", "M"), ("20240107", "355030", "F")]
+
+
+def test_each_weather_file_binds_its_own_columns(spark, tmp_path):
+    write_text(tmp_path / "317010-a.csv", ["\ufeffData Medicao;TEMP. MEDIA DO DIA (°C);CHUVA ACUMULADA NO DIA (mm);", "2024-01-05;23,4;1,0;"])
+    write_text(tmp_path / "355030.csv", ['"Data  Medicao ";"NIVEL; RIO";"CHUVA ACUMULADA NO DIA (mm)"', '2024-01-05;"a ""b"";\nc";2,5\r', "", '2024-01-06;7'])
+    rows = {(r.file_name, r.line_no): r for r in scan_readings(spark, str(tmp_path / "*.csv")).collect()}
+    assert sorted(rows) == [("317010-a.csv", 1), ("355030.csv", 1), ("355030.csv", 2)]
+    assert rows["317010-a.csv", 1].temp_mean_c == "23,4" and rows["317010-a.csv", 1].precip_total_mm == "1,0"
+    first, second = rows["355030.csv", 1], rows["355030.csv", 2]
+    assert (first.data_medicao, first.precip_total_mm, first.temp_mean_c, first.text) == ("2024-01-05", "2,5", None, '2024-01-05;"a ""b"";\nc";2,5')
+    assert second.data_medicao == "2024-01-06" and second.precip_total_mm is None
+
+
+def test_lines_with_surplus_fields_are_listed_once(spark, tmp_path):
+    write_text(tmp_path / "req-01.csv", ["Data Medicao;TEMP. MEDIA DO DIA (°C)", "2024-01-05;23,4", "2024-01-06;24,0;1", '2024-01-07;"25,0"'])
+    (tmp_path / "req.2.csv").write_text("")
+    rows = scan_request_readings(spark, str(tmp_path / "*.csv")).collect()
+    assert sorted(((r.request_id, r.line_no, r.data_medicao, r.temp_mean_c, r.error) for r in rows), key=str) == [
+        ("req-01", 1, "2024-01-05", "23,4", None), ("req-01", 2, "2024-01-07", "25,0", None), ("req-01", None, None, None, "more fields than the header")]
+    assert [r.text for r in rows if r.error] == ["2024-01-06;24,0;1"]
+
+
+def test_attributes_load_typed(spark, tmp_path):
+    write_text(tmp_path / "ips.csv", ["NOME,codigo_ibge,ips_geral,saneamento_pct", '"Alfa, a",3170107,61.5,"45,2"'])
+    r = load_table(spark, str(tmp_path / "ips.csv"), "municipalities").first()
+    assert (r.codigo_ibge, r.nome, r.ips_geral, r.saneamento_pct, r.uf) == (3170107, "Alfa, a", 61.5, "45,2", None)
 
 
 def test_panel_csv_round_trip(spark, tmp_path):
@@ -70,46 +65,6 @@ def test_panel_scan_reads_written_panel(spark, sf_small):
     assert again.columns == panel.columns and again.exceptAll(panel).count() == 0
 
 
-def test_weather_csv_folder_gives_same_readings(spark, sf_small, tmp_path):
-    """Lay the weather tables out as one ';' file per weather file, with its own header, and scan them back."""
-    from epipanel.functions.names import RAW_DATE_NAME, RAW_MEASURE_NAMES
-    from epipanel.plans.weather import readings_from_feed, typed_readings
-    from epipanel.sources.tables import read_table
-
-    files = read_table(spark, sf_small, "weather_files").select("file_name", "header").collect()
-    lines = read_table(spark, sf_small, "weather_readings").toPandas()
-    folder = tmp_path / "climate"
-    folder.mkdir()
-    by_raw = {raw: m for raw, m in RAW_MEASURE_NAMES.items()}
-    for f in files:
-        fields = f["header"].split(";")
-        rows = lines[lines.file_name == f["file_name"]].sort_values("line_no")
-        out = [f["header"]]
-        for _, r in rows.iterrows():
-            cells = []
-            for raw in fields:
-                key = " ".join(raw.split())
-                if key == RAW_DATE_NAME:
-                    cells.append(r["data_medicao"] or "")
-                elif key in by_raw:
-                    v = r[by_raw[key]]
-                    cells.append("" if v is None else v)
-                else:
-                    cells.append("")
-            out.append(";".join(cells))
-        write_text(folder / f["file_name"], out)
-    scanned = readings_from_feed(scan_readings(spark, str(folder / "*.csv")))
-    direct = typed_readings(read_table(spark, sf_small, "weather_readings")).drop("line_no")
-    assert scanned.count() == direct.count()
-    assert scanned.exceptAll(direct).count() == 0 and direct.exceptAll(scanned).count() == 0
-
-
-def test_header_fields_keep_quoted_separators_and_leading_underscores(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('DT_NOTIFIC,_codigo,"A,B",X\n20240101,7,ab,x\n')
-    row = scan_notifications(spark, str(tmp_path / "a.csv")).first()
-    assert row["_codigo"] == "7" and row["X"] == "x" and row["AB"] == "ab"
-
-
 def test_text_survives_the_delimited_round_trip(spark, tmp_path):
     from epipanel.sources.sinks import write_csv
 
@@ -126,11 +81,9 @@ def test_odd_line_ends_in_a_number_give_null(spark):
 
 
 def test_notification_files_load_unchanged(spark, tmp_path):
-    from epipanel.sources.feeds import load_notifications
-
     write_text(tmp_path / "a.csv", ["OBS,NU_NOTIFIC,ID_MUNICIP,RECEIVED_AT,new", '" a ""b"", \\', 'é",7,0012,2024-01-05 01:02:03.000004,z'])
     write_text(tmp_path / "b.csv", ["nu_notific,obs,cs_sexo", '8,"",\\N'])
-    rows = {r.nu_notific: r for r in load_notifications(spark, str(tmp_path / "*.csv")).collect()}
+    rows = {r.nu_notific: r for r in load_table(spark, str(tmp_path / "*.csv"), "case_notifications").collect()}
     assert rows[7].obs == ' a "b", \\\né' and rows[7].id_municip == "0012" and rows[7].cs_sexo is None
     assert rows[7].received_at == dt.datetime(2024, 1, 5, 1, 2, 3, 4)
     assert rows[8].obs == "" and rows[8].cs_sexo is None and rows[8].received_at is None

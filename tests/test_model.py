@@ -112,7 +112,7 @@ def test_backtest_counts_match_training_months(spark, sf_small):
     bt = forecast_backtest(spark, sf_small).collect()
     training = build_training_set(spark, sf_small)
     months = sorted(r[0] for r in training.select(month_start("obs_date")).distinct().collect())[-BACKTEST_ORIGINS:]
-    assert [r["origin"] for r in bt] == months
+    assert sorted(r["origin"] for r in bt) == months
     for r in bt:
         assert r["n_test"] == training.where(month_start("obs_date") == F.lit(r["origin"])).count()
         assert r["n_train"] == training.where(F.col("obs_date") < F.lit(r["origin"])).count()

@@ -29,6 +29,7 @@ CASES = [
     (notification_jobs, "monthly_incidence_by_state"),
     (notification_jobs, "weekly_incidence_by_state"),
     (notification_jobs, "classification_by_month"),
+    (notification_jobs, "monthly_bulletin"),
     (weather_jobs, "ingest_weather"),
     (weather_jobs, "trailing_weather_means"),
     (weather_jobs, "smoothed_weather"),
@@ -45,6 +46,7 @@ CASES = [
     (panel_jobs, "build_training_set"),
     (panel_jobs, "case_weather_correlation"),
     (panel_jobs, "unmatched_case_counts"),
+    (panel_jobs, "case_days_with_weather"),
     (model_jobs, "ordered_holdout_split"),
     (model_jobs, "time_holdout_split"),
     (model_jobs, "scaler_statistics"),
