@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from epipanel.functions.parsing import key_from_file_name
 from epipanel.plans import notifications as nt
 from epipanel.plans import weather as wt
+from epipanel.sources.tables import MEASURES
 
-#: Every so many runs a notification load writes the whole current table; the runs between write only what arrived.
+#: Every so many runs a load writes its whole current tables; the runs between write only what changed.
 COMPACT_EVERY = 16
 
 
@@ -95,39 +96,60 @@ def current_notifications(spark: SparkSession, state_dir: str) -> DataFrame:
     return _merged(spark, state_dir, m.base, m.run)
 
 
-def weather_load(spark: SparkSession, files: DataFrame, readings: DataFrame, state_dir: str,
-                 cutoff: str) -> DataFrame:
-    """One run: load files uploaded in (last mark, cutoff] and refresh the entities they touch.
+def weather_load(spark: SparkSession, files: DataFrame, readings: DataFrame, state_dir: str, cutoff: str,
+                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """One run: load files uploaded in (last mark, cutoff] and refresh the municipalities they touch.
 
-    Readings of a reloaded file replace its earlier lines.  The smoothed
-    weather of every touched entity is recomputed from all of its readings,
-    including days before the new lines; untouched entities are copied.
+    Readings of a reloaded file replace its earlier lines.  The smoothed weather
+    of every touched municipality is recomputed from all of its readings,
+    including days before the new lines.  A run writes the new files' lines and
+    the touched municipalities' weather; all else stays where earlier runs wrote
+    it, and readers take each file and municipality from the last run that loaded
+    it.  Every ``compact_every`` runs, a run without new files writes it all together.
     """
     before = last_mark(spark, state_dir)
     if not _newer(before, cutoff):
         return current_smoothed(spark, state_dir)
-    run = 1 if before is None else before.run + 1
-    new_files = _arrived(files, "uploaded_at", before, cutoff).select("file_name")
-    new_lines = wt.typed_readings(readings.join(new_files, "file_name", "left_semi"))
-    if before is None:
-        all_lines = new_lines
-    else:
-        old = spark.read.parquet(f"{state_dir}/readings/run={before.run}")
-        all_lines = old.join(new_files, "file_name", "left_anti").unionByName(new_lines)
-    all_lines.write.mode("overwrite").parquet(f"{state_dir}/readings/run={run}")
-    all_lines = spark.read.parquet(f"{state_dir}/readings/run={run}")
-    touched = new_files.select(key_from_file_name("file_name").alias("entity")).distinct()
-    fresh = wt.smoothed(wt.daily_readings(all_lines.join(touched, "entity", "left_semi")))
-    if before is not None:
-        kept = current_smoothed(spark, state_dir).join(touched, "entity", "left_anti")
-        fresh = kept.unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(f"{state_dir}/smoothed/run={run}")
-    commit_mark(spark, state_dir, run, cutoff)
+    run, base = (1, 1) if before is None else (before.run + 1, before.base)
+
+    def write(table: str, rows: DataFrame, run: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{state_dir}/{table}/run={run}")
+
+    new_files = _arrived(files, "uploaded_at", before, cutoff).select("file_name", key_from_file_name("file_name").alias("entity")).distinct()
+    write("files", new_files, run)
+    write("readings", wt.typed_readings(readings.join(new_files.select("file_name"), "file_name", "left_semi")), run)
+    touched = spark.read.schema(_WEATHER_STATE["files"]).parquet(f"{state_dir}/files/run={run}").select("entity").distinct()
+    lines = _last_written(spark, state_dir, "readings", "file_name", base, run).join(touched, "entity", "left_semi")
+    write("smoothed", wt.smoothed(wt.daily_readings(lines)), run)
+    commit_mark(spark, state_dir, run, cutoff, base)
+    if run - base >= compact_every:
+        write("files", _last_written(spark, state_dir, "files", "file_name", base, run), run + 1)
+        write("readings", _last_written(spark, state_dir, "readings", "file_name", base, run), run + 1)
+        write("smoothed", _last_written(spark, state_dir, "smoothed", "entity", base, run), run + 1)
+        commit_mark(spark, state_dir, run + 1, cutoff, base=run + 1)
     return current_smoothed(spark, state_dir)
 
 
+#: What weather loads keep: the files of each run, their lines, and the weather of the municipalities they touch.
+_WEATHER_STATE = {
+    "files": "file_name string, entity string",
+    "readings": "entity string, obs_date date, file_name string, line_no int, " + ", ".join(f"{m} double" for m in MEASURES),
+    "smoothed": "entity string, obs_date date, " + ", ".join(f"{m} double" for m in wt.MEAN_COLUMNS),
+}
+
+
+def _last_written(spark: SparkSession, state_dir: str, table: str, key: str, base: int, run: int) -> DataFrame:
+    """Rows of ``table`` from the last of the runs ``base`` to ``run`` that loaded their file or municipality (``key``)."""
+    def read(name: str) -> DataFrame:
+        paths = [f"{state_dir}/{name}/run={k}" for k in range(base, run + 1)]
+        return spark.read.schema(_WEATHER_STATE[name] + ", run int").option("basePath", f"{state_dir}/{name}").parquet(*paths)
+
+    last = read("files").groupBy(key).agg(F.max("run").alias("run"))
+    return read(table).join(last, [key, "run"], "left_semi").drop("run")
+
+
 def current_smoothed(spark: SparkSession, state_dir: str) -> DataFrame:
     m = last_mark(spark, state_dir)
     if m is None:
         raise FileNotFoundError(f"no committed load in {state_dir}")
-    return spark.read.parquet(f"{state_dir}/smoothed/run={m.run}")
+    return _last_written(spark, state_dir, "smoothed", "entity", m.base, m.run)

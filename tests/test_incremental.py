@@ -30,3 +30,22 @@ def test_whole_tables_and_changes_give_the_same_versions(spark, sf_small, tmp_pa
     expected = nt.current_versions(lines)
     assert sorted(p.name for p in (tmp_path / "whole").glob("run=*")) == ["run=2", "run=4"]
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_weather_runs_write_only_touched_municipalities(spark, sf_mid, tmp_path):
+    files, readings = read_table(spark, sf_mid, "weather_files"), read_table(spark, sf_mid, "weather_readings")
+    times = sorted(r[0] for r in files.select("uploaded_at").distinct().collect())
+    written = []
+    for k, cut in enumerate([*times[len(times) // 3::3], times[-1]]):
+        got = weather_load(spark, files, readings, str(tmp_path), str(cut), compact_every=2)
+        run = max(int(p.name[4:]) for p in (tmp_path / "files").glob("run=*"))
+        if k % 3 != 2:  # after two more runs everything is written together
+            table = spark.read.parquet(f"{tmp_path}/smoothed/run={run}")
+            touched = spark.read.parquet(f"{tmp_path}/files/run={run}").select("entity").distinct()
+            assert table.join(touched, "entity", "left_anti").count() == 0
+            written.append(table.count())
+    known = readings.join(files, "file_name", "left_semi")
+    expected = wt.smoothed(wt.daily_readings(wt.typed_readings(known)))
+    assert got.count() == expected.count() > written[-1]
+    rounded = [F.round(c, 9).alias(c) if kind == "double" else F.col(c) for c, kind in expected.dtypes]
+    assert got.select(rounded).exceptAll(expected.select(rounded)).count() == 0
