@@ -81,7 +81,7 @@ def _encode(term: np.ndarray, doc: np.ndarray, tf: np.ndarray, size: np.ndarray)
     return term[start], _binaries(heads.view(np.uint8).ravel(), blocks * heads.strides[0]), _binaries(raw, ends[blocks])
 
 
-def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", shard_postings: int = 2_000_000) -> None:
+def write_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", shard_postings: int = 1_000_000) -> None:
     """Write the index of whole texts: terms are runs of digits, letters and non-ASCII characters, A to Z lower-cased.
 
     Every shard has a row for each term (``df``, ``heads``, ``postings``) and one
