@@ -148,13 +148,14 @@ def learn_rules(labelled: DataFrame, features: Sequence[str], bad: Column, fold:
     return rules
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text", counts: Column | None = None) -> DataFrame:
     """Add the struct ``quality``: the counts of ``measure``, ``base_failed``, ``rule`` (null if none applies) and ``kept``.
 
     The base rule fails texts under 20 words and those with over 30 in 100
     words in repeated windows.  A column named ``quality`` is replaced.
+    ``counts`` is the result of ``measure`` where it is known already.
     """
-    rows = docs.select(F.struct("*").alias("row"), measure(F.col(text_col)).alias("m")).select("row", "m", "m.*")
+    rows = docs.select(F.struct("*").alias("row"), (measure(F.col(text_col)) if counts is None else counts).alias("m")).select("row", "m", "m.*")
     shares = rows.select("row", "m", *[F.expr(e).alias(c) for c, e in SHARES.items()])
     failed = (F.col("m.n_words") < 20) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))
     judged = shares.select("row", "m", failed.alias("failed"), decide(rules).alias("rule"))
@@ -162,17 +163,22 @@ def judge(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text") -> Dat
         "m.*", F.col("failed").alias("base_failed"), "rule", (~F.col("failed") & F.col("rule").isNull()).alias("kept")).alias("quality"))
 
 
-def rules_from_labels(docs: DataFrame, labels: DataFrame, run_dir: str) -> list[Rule]:
-    """Learn from all documents with a ``quality`` label, where 0 means bad."""
-    known = docs.select("doc_id", "text").join(labels.where("quality is not null").select("doc_id", F.col("quality").alias("good")), "doc_id")
-    known.select("doc_id", "good", measure(F.col("text")).alias("m")).select("doc_id", "good", "m.*").write.parquet(f"{run_dir}/labelled")
-    rows = docs.sparkSession.read.parquet(f"{run_dir}/labelled").select("doc_id", "good", *[F.expr(e).alias(c) for c, e in SHARES.items()])
+def rules_from_labels(counted: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Learn from all documents with a ``quality`` label, where 0 means bad.
+
+    ``counted`` has ``doc_id`` and the result of ``measure`` as ``counts``, so
+    no text is joined or shuffled.
+    """
+    good = labels.where("quality is not null").select("doc_id", F.col("quality").alias("good"))
+    rows = counted.select("doc_id", "counts.*").join(good, "doc_id").select("doc_id", "good", *[F.expr(e).alias(c) for c, e in SHARES.items()])
     return learn_rules(rows, list(SHARES), bad=F.col("good") == 0, fold=F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and verdict for every document, by rules learned from all labels."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return judge(docs, rules_from_labels(docs, labels, new_run_dir(spark, "document_quality"))).select(
+    """Counts and verdict for every document, by rules learned from all labels.  Each text is measured once."""
+    path = f"{new_run_dir(spark, 'document_quality')}/counts"
+    spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", measure(F.col("text")).alias("counts")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    rules = rules_from_labels(counted, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return judge(counted, rules, counts=F.col("counts")).select(
         "doc_id", *[F.col(f"quality.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
