@@ -75,12 +75,6 @@ def is_integer_text(c: Column | str) -> Column:
     return F.coalesce(strip_space(c).rlike(INTEGER_PATTERN), F.lit(False))
 
 
-def integer_value(c: Column | str) -> Column:
-    """The value of integer text as bigint; null when the text is not integer text."""
-    t = strip_space(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-
-
 def drop_check_digit(c: Column | str) -> Column:
     """Floor-divide an integer code (bigint or integer text) by 10 and give it as decimal text.
 
