@@ -37,6 +37,14 @@ def quarantine_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(nt.quarantine(_lines(spark, tables_dir)), f"{run}/quarantine")
 
 
+def repair_municipality_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each written municipality code is read; writes the lines with their repaired code and those whose code stays unknown."""
+    run = new_run_dir(spark, "repair_municipality_codes")
+    lines = write_parquet(nt.with_repaired_code(_lines(spark, tables_dir), read_table(spark, tables_dir, "municipalities")), f"{run}/lines")
+    write_parquet(lines.where("not known"), f"{run}/unknown_codes")
+    return lines.groupBy("id_municip", "entity", "known").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def dedupe_notification_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct delivered line (all nine columns equal, nulls equal); written as the de-duplicated line table."""
     run = new_run_dir(spark, "dedupe_notification_lines")
@@ -197,6 +205,18 @@ WHERE dt_notific IS NULL OR NOT regexp_full_match(dt_notific, '[0-9]{8}')
    OR id_municip IS NULL OR regexp_replace(id_municip, '^\s+|\s+$', '', 'g') = ''
 """
 
+REPAIR_MUNICIPALITY_CODES_SQL = r"""
+WITH coded AS (
+  SELECT id_municip, regexp_replace(regexp_replace(id_municip, '^\s+|\s+$', '', 'g'), '\.0$', '') AS t
+  FROM case_notifications WHERE regexp_replace(id_municip, '^\s+|\s+$', '', 'g') <> ''
+),
+keys AS (SELECT DISTINCT CAST(codigo_ibge // 10 AS VARCHAR) AS k FROM municipalities),
+codes AS (SELECT CAST(codigo_ibge AS VARCHAR) AS code, min(CAST(codigo_ibge // 10 AS VARCHAR)) AS k FROM municipalities GROUP BY 1)
+SELECT id_municip, coalesce(keys.k, codes.k, t) AS entity, coalesce(keys.k, codes.k) IS NOT NULL AS known, count(*) AS n_lines
+FROM coded LEFT JOIN keys ON keys.k = t LEFT JOIN codes ON codes.code = t
+GROUP BY ALL
+"""
+
 DEDUPE_NOTIFICATION_LINES_SQL = """
 SELECT DISTINCT nu_notific, source_file, dt_notific, dt_sin_pri, id_municip, cs_sexo, classi_fin,
        received_at, obs

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import month_start, week_start
-from epipanel.functions.parsing import parse_compact_date, strip_space
+from epipanel.functions.parsing import drop_check_digit, parse_compact_date, strip_space
+from epipanel.operators.joins import bounded_broadcast
 from epipanel.operators.latest import latest_per_key
+from epipanel.plans.attributes import MAX_ATTRIBUTE_ROWS
 
 LINE_COLUMNS = ["nu_notific", "source_file", "dt_notific", "dt_sin_pri", "id_municip",
                 "cs_sexo", "classi_fin", "received_at", "obs"]
@@ -63,6 +65,22 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return checked.select("nu_notific", "source_file", "dt_notific", "id_municip", "received_at", "reason")
 
 
+def with_repaired_code(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Lines that carry a municipality code, with the key it means as ``entity`` and whether that key is ``known``.
+
+    Spaces around a code and one trailing ``.0`` don't matter, and a code with its
+    check digit stands for its municipality.  A text that is a key already keeps
+    that meaning, even if it also reads as a longer code.  Other texts stay as they are.
+    """
+    key = drop_check_digit("codigo_ibge")
+    readings = F.explode(F.array(F.struct(key.alias("text"), F.lit(0).alias("place"), key.alias("key")),
+                                 F.struct(F.col("codigo_ibge").cast("string").alias("text"), F.lit(1).alias("place"), key.alias("key"))))
+    keys = municipalities.select(readings.alias("r")).groupBy("r.text").agg(F.min(F.struct("r.place", "r.key"))["key"].alias("key"))
+    coded = lines.where(strip_space("id_municip") != "").withColumn("text", F.regexp_replace(strip_space("id_municip"), r"\.0\z", ""))
+    return coded.join(bounded_broadcast(keys, 2 * MAX_ATTRIBUTE_ROWS), "text", "left").select(
+        *[coded[c] for c in lines.columns], F.coalesce("key", "text").alias("entity"), F.col("key").isNotNull().alias("known"))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per set of lines equal in every column (nulls equal)."""
     return lines.select(*LINE_COLUMNS).dropDuplicates()

@@ -15,6 +15,7 @@ from tests.compare import assert_same
 CASES = [
     (notification_jobs, "ingest_notifications"),
     (notification_jobs, "quarantine_notifications"),
+    (notification_jobs, "repair_municipality_codes"),
     (notification_jobs, "dedupe_notification_lines"),
     (notification_jobs, "upsert_notifications"),
     (notification_jobs, "notification_revisions"),
