@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.jobs.panel import panel_plan, write_training_table
-from epipanel.operators.splits import label_holdout, ordered_positions
+from epipanel.operators.splits import holdout_split, label_holdout, ordered_positions
 from epipanel.plans import evaluation as ev
 from epipanel.plans import model as md
+from epipanel.plans import tuning as tn
 from epipanel.plans.panel import FEATURES, latest_features, training_set
 from epipanel.session import new_run_dir
 from epipanel.jobs.panel import TRAINING_SET_CTE
@@ -92,11 +93,12 @@ def fit_and_score(spark: SparkSession, tables_dir: str, run: str | None = None,
     return fit_rows(spark, _split_rows(spark, tables_dir, run), run, params)
 
 
-def fit_rows(spark: SparkSession, rows: DataFrame, run: str, params: md.ForestParams | None = None) -> Fitted:
+def fit_rows(spark: SparkSession, rows: DataFrame, run: str, params: md.ForestParams | None = None,
+             features: Sequence[str] = FEATURES) -> Fitted:
     """The same for training rows that carry their ``split``."""
     train_rows = rows.where(F.col("split") == "train")
-    stats = write_parquet(ev.scaler_statistics(train_rows, FEATURES), f"{run}/scaler_statistics")
-    bundle = md.train(spark, train_rows, FEATURES, stats, params)
+    stats = write_parquet(ev.scaler_statistics(train_rows, features), f"{run}/scaler_statistics")
+    bundle = md.train(spark, train_rows, features, stats, params)
     bundle_path = f"{run}/bundle"
     md.save_bundle(spark, bundle, bundle_path)
     test_rows = rows.where(F.col("split") == "test")
@@ -141,6 +143,40 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_models(_split_rows(spark, tables_dir, run), FEATURES, run)
 
 
+def tune_rows(rows: DataFrame, features: Sequence[str], run: str, settings: Sequence[md.ForestParams] | None = None) -> DataFrame:
+    """Rank forest settings by their errors forward in time, then fit the best on all train rows and test it once.
+
+    ``rows`` is a written table with ``entity``, ``obs_date``, ``label``, ``split``, the ``position`` in time order and the features.
+    """
+    train_rows = rows.where("split = 'train'")
+    settings = settings or tn.settings_grid()
+    ranked = tn.by_mean_error(settings, tn.forward_errors(train_rows, features, settings))
+    fit = fit_rows(rows.sparkSession, rows, run, ranked[0][0], features)
+    test_rmse = ev.regression_metrics(fit.predictions).first()["rmse"]
+    told = [(s.max_depth, s.min_instances_per_node, *errors, mean, rank, test_rmse if rank == 1 else None)
+            for rank, (s, errors, mean) in enumerate(ranked, 1)]
+    return write_parquet(rows.sparkSession.createDataFrame(
+        told, "max_depth int, min_leaf_rows int, rmse_1 double, rmse_2 double, rmse_3 double, mean_rmse double, rank int, test_rmse double"), f"{run}/settings")
+
+
+def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six combinations of tree depth and leaf size ranked by forward errors; saves the best one's model bundle."""
+    run = new_run_dir(spark, "tune_forest")
+    rows = holdout_split(write_training_table(spark, tables_dir, run), *TIME_ORDER)
+    return tune_rows(write_parquet(rows, f"{run}/split"), FEATURES, run)
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day forecast of every municipality with a range that held for nine in ten past days; written as the forecasts table."""
+    run = new_run_dir(spark, "forecast_intervals")
+    panel = write_parquet(panel_plan(spark, tables_dir), f"{run}/panel")
+    rows = write_parquet(training_set(panel), f"{run}/training_set")
+    fit = fit_rows(spark, label_holdout(rows, *TIME_ORDER), run)
+    latest = latest_features(panel).withColumn("target_date", F.date_add("obs_date", 1))
+    forecasts = md.predict(fit.bundle, latest, ["entity", "obs_date", "target_date"])
+    return write_parquet(ev.with_intervals(forecasts, fit.predictions, f"{run}/ranked_errors"), f"{run}/forecasts")
+
+
 def forecast_all_municipalities(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Next-day forecast of every municipality from its latest panel day, written as the forecasts table.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.ranking import rank_within
 from epipanel.operators.splits import group_holdout_split, holdout_split
 
 
@@ -91,3 +92,37 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
 def baseline_predictions(test_rows: DataFrame, feature: str = "lag_2") -> DataFrame:
     """The naive forecast: tomorrow equals the given feature (the count two days back)."""
     return test_rows.select("entity", "obs_date", "label", F.col(feature).cast("double").alias("prediction"))
+
+
+def with_intervals(forecasts: DataFrame, predictions: DataFrame, ranked_path: str, least_errors: int = 9) -> DataFrame:
+    """Add a range around each forecast that held for nine in ten of the past ``predictions``.
+
+    The margin is the k-th smallest absolute error of the forecast's entity, with k
+    nine tenths of n + 1 rounded up, but at most n.  An entity with fewer than
+    ``least_errors`` errors takes the margin of all errors together.  An entity's
+    errors are one per day, so they fit in a row; those of all entities are ranked
+    by a distributed sort, written to ``ranked_path``.
+    """
+    errors = predictions.select("entity", F.abs(F.col("label") - F.col("prediction")).alias("error"))
+    own = (errors.groupBy("entity").agg(F.sort_array(F.collect_list("error")).alias("errors"), F.count(F.lit(1)).alias("n_errors"))
+           .where(F.col("n_errors") >= least_errors))
+    own = own.withColumn("margin", F.element_at("errors", _nine_tenths("n_errors").cast("int")))
+    own = own.select("entity", "n_errors", "margin", (F.size(F.filter("errors", lambda e: e <= F.col("margin"))) / F.col("n_errors")).alias("coverage"))
+    n = errors.count()
+    ranked = rank_within(errors.select("error"), [], [F.col("error")], "place", ranked_path)
+    margin = ranked.where(F.col("place") == _nine_tenths(F.lit(n))).first()
+    margin = None if margin is None else margin["error"]
+    covered = errors.where(F.col("error") <= F.lit(margin)).count()
+    joined = forecasts.join(own, "entity", "left")
+    alone = F.col("n_errors").isNotNull()
+    of_all = {"margin": F.lit(margin).cast("double"), "n_errors": F.lit(n).cast("long"), "coverage": F.lit(covered / n if n else None).cast("double")}
+    told = joined.select(*forecasts.columns, *[F.when(alone, F.col(c)).otherwise(value).alias(c) for c, value in of_all.items()])
+    lower = F.col("prediction") - F.col("margin")
+    return told.select(*forecasts.columns, F.when(lower < 0, 0.0).otherwise(lower).alias("lower"),
+                       (F.col("prediction") + F.col("margin")).alias("upper"), "margin", "n_errors", "coverage")
+
+
+def _nine_tenths(n):
+    """How many of n sorted errors a range must hold: nine tenths of n + 1, rounded up, at most n."""
+    n = F.col(n) if isinstance(n, str) else n
+    return F.least(n, F.floor((F.lit(9) * (n + 1) + 9) / 10))
