@@ -47,6 +47,13 @@ def test_forest_beats_mean_and_stays_in_label_range(planted):
     assert m["rmse"] < naive["rmse"] and m["r2"] <= 1
 
 
+def test_forest_rows_take_no_more_partitions_than_cores(spark, planted):
+    cores = spark.sparkContext.defaultParallelism
+    spread = planted[0].repartition(4 * cores)
+    rows = md.fit_rows(spread, FEATURES)
+    assert rows.rdd.getNumPartitions() <= cores and rows.count() == spread.count()
+
+
 def test_bundle_round_trip_and_refusal(spark, planted, tmp_path):
     _, test, bundle = planted
     path = str(tmp_path / "bundle")
