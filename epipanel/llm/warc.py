@@ -70,6 +70,20 @@ def parse(content: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], byte
         yield head, _headers(body), body.read()
 
 
+def _in_order(rows: DataFrame, revisit_bytes: int, parts: int) -> DataFrame:
+    """The rows by id, each revisit after a mark: a row without payload that has its digest and the ``first`` id with that payload.
+
+    Marks travel with the rows, so payloads are shuffled once.
+    """
+    digests = rows.where("id is not null").where(F.octet_length("payload") >= revisit_bytes).select(
+        "id", F.unhex(F.sha1("payload")).alias("sha"), F.xxhash64("payload").alias("spot"))
+    first = digests.groupBy("sha").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("sha", "first")
+    marks = digests.join(first, "sha").where("id > first").select("id", "spot", "sha", "first").distinct()
+    spot = F.when(F.col("id").isNull(), F.xxhash64("url", "payload")).otherwise(F.xxhash64("payload"))
+    return (rows.withColumn("spot", spot).unionByName(marks, allowMissingColumns=True).repartitionByRange(parts, "id", "spot")
+            .sortWithinPartitions("id", "spot", F.col("payload").isNotNull(), "url", "payload").select("id", "url", "payload", "sha", "first"))
+
+
 def write_archive(pages: DataFrame, folder: str, file_bytes: int = 32 << 20, revisit_bytes: int = 0, id_col: str = "page_id",
                   url_col: str = "url", payload_col: str = "html") -> DataFrame:
     """Write one record per row, in order of id, and return the manifest (file, first, records, bytes).
@@ -84,13 +98,8 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 32 << 20, rev
     spark = pages.sparkSession
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.encode(payload_col, "UTF-8"), F.lit(b"")).alias("payload"))
-    digests = rows.where("id is not null").where(F.octet_length("payload") >= revisit_bytes).select("id", F.unhex(F.sha1("payload")).alias("sha"))
-    first = digests.groupBy("sha").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("sha", "first")
-    again = digests.join(first, "sha").where("id > first").select("id", "sha", "first").distinct()
-    told = (rows.join(again.select(F.col("id").alias("i"), F.col("sha").alias("s"), "first"),
-                      (F.col("id") == F.col("i")) & (F.unhex(F.sha1("payload")) == F.col("s")), "left").select("id", "url", "payload", "first"))
     parts = max(1, -(-text_bytes(pages, payload_col) // (4 * file_bytes)), spark.sparkContext.defaultParallelism)
-    ordered = told.repartitionByRange(parts, F.col("id"), F.xxhash64("url", "payload")).sortWithinPartitions("id", "url", "payload")
+    ordered = _in_order(rows, revisit_bytes, parts)
 
     uri = folder if ":" in folder.partition("/")[0] else f"file://{folder}"
     store, root = fs.FileSystem.from_uri(uri)
@@ -99,6 +108,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 32 << 20, rev
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
         buffer, first, count, digest = io.BytesIO(), None, 0, hashlib.sha256()
+        marked, firsts = None, {}
 
         def close() -> pa.RecordBatch:
             name = f"data/{0 if first is None else first:020d}-{digest.hexdigest()[:16]}.warc.gz"
@@ -110,11 +120,16 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 32 << 20, rev
                                     "bytes": pa.array([buffer.tell()], pa.int64())})
 
         for batch in batches:
-            for key, url, payload, refers in zip(*(batch.column(k) for k in range(4))):
-                key, refers = key.as_py(), refers.as_py()
+            for key, url, payload, sha, refers in zip(*(batch.column(k) for k in range(5))):
+                key, payload = key.as_py(), payload.as_py()
+                if key != marked:
+                    marked, firsts = key, {}
+                if payload is None:
+                    firsts[sha.as_py()] = str(refers.as_py())
+                    continue
                 if not count:
                     first = key
-                made = record("" if key is None else str(key), url.as_py(), payload.as_py(), None if refers is None else str(refers))
+                made = record("" if key is None else str(key), url.as_py(), payload, firsts.get(hashlib.sha1(payload).digest()) if firsts else None)
                 digest.update(made)
                 buffer.write(made)
                 count += 1

@@ -3,7 +3,7 @@ import hashlib
 
 import pytest
 
-from epipanel.llm.warc import parse, read_archive, record, write_archive
+from epipanel.llm.warc import _in_order, parse, read_archive, record, write_archive
 
 SCHEMA = "page_id long, url string, html string, first string"
 
@@ -43,3 +43,10 @@ def test_damage_is_noticed():
 def test_empty_table(spark, tmp_path):
     write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "e"))
     assert read_archive(spark, str(tmp_path / "e")).count() == 0
+
+
+def test_payloads_are_shuffled_once(spark, capsys):
+    rows = spark.range(9).selectExpr("id", "'u' url", "encode(string(id % 3), 'UTF-8') payload")
+    _in_order(rows, 0, 2).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and "payload#" in step.partition("Arguments")[0] for step in steps) == 1
