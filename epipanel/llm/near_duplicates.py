@@ -24,7 +24,7 @@ from epipanel.llm import lookup
 from epipanel.llm.similar_sets import link, names_of, shingle_sets
 from epipanel.llm.sketch import frequent_keys, repeated_keys
 from epipanel.llm.words import Spans, mix, split_words, text_of, within
-from epipanel.session import new_run_dir
+from epipanel.session import new_run_dir, shuffles_removed
 
 
 def parities(found: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -91,10 +91,10 @@ class Slices:
         return np.concatenate(keys), np.concatenate(owners)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each pair (a, b) with its numbers of common and of all shingles."""
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
+def _compare(sets: DataFrame) -> DataFrame:
+    """Each set ``a`` that has another one as pivot, ``b``, with their numbers of common and of all shingles."""
+    own = sets.where("pivot <> node").select(F.col("node").alias("a"), F.col("pivot").alias("b"), F.col("shingles").alias("x"))
+    joined = own.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,11 +195,12 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
     chunked = lookup.deal(texts, total, "text", chunk_bytes)
     answers = lookup.ask(chunked, keys, np.minimum, total_keys=total // 80)
     ids = dict(texts.dtypes)["doc_id"]
-    (chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-     .applyInArrow(describe, f"doc_id {ids}, n_shingles long, node long, pivot long, parity array<long>, shingles binary, regions array<long>")
-     .write.parquet(f"{run_dir}/documents"))
-    described = spark.read.parquet(f"{run_dir}/documents")
-    labels = _link(described.where("pivot is not null"), run_dir, percent)
+    with shuffles_removed(spark):
+        (chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+         .applyInArrow(describe, f"doc_id {ids}, n_shingles long, node long, pivot long, parity array<long>, shingles binary, regions array<long>")
+         .write.parquet(f"{run_dir}/documents"))
+        described = spark.read.parquet(f"{run_dir}/documents")
+        labels = _link(described.where("pivot is not null"), run_dir, percent)
 
     grouped = (described.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
                .withColumn("label", F.coalesce("label", "node")))
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
 def _link(sets: DataFrame, run_dir: str, percent: int) -> DataFrame:
     """Component labels of all sets that link with another one."""
     spark, apart = sets.sparkSession, 1_000_000
-    _compare(sets.where("pivot <> node").select(F.col("node").alias("a"), F.col("pivot").alias("b")), sets).write.parquet(f"{run_dir}/cells")
+    _compare(sets).write.parquet(f"{run_dir}/cells")
     cells = spark.read.parquet(f"{run_dir}/cells").select(
         F.col("a").alias("node"), F.col("b").alias("cell"), F.floor((1 - F.col("common") / F.col("total")) * apart).alias("far"))
     # The distance to the pivot, in millionths; a set without another pivot is its own.

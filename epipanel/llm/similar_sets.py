@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.components import components, forest
-from epipanel.llm.words import Spans, Text, mix, split_words
+from epipanel.llm.words import Spans, Text, mix, split_words, spread
 
 _NAME = np.uint64((1 << 62) - 1)
 #: likeness(a, b): for rows of two sketch matrices, the greatest similarity that they allow.
@@ -122,15 +122,18 @@ def _confirm(asked: DataFrame, held: DataFrame, sets: DataFrame, percent: int, t
             if middle in (start, stop):
                 continue
             there = [np.frombuffer(blob[i].as_buffer(), np.uint64) for i in range(start, middle)]
-            at = np.cumsum([0, *map(len, there)])
-            known, place = np.unique(np.concatenate(there), return_inverse=True)
+            sizes = np.array([len(x) for x in there])
+            shingle = np.concatenate(there)
+            order = np.argsort(shingle, kind="stable")
+            shingle, holder = shingle[order], np.repeat(np.arange(len(there)), sizes)[order]
+            first = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]) != 0)
+            known, holders = shingle[first], np.diff(np.append(first, len(shingle)))
             for i in range(middle, stop):
                 own = np.frombuffer(blob[i].as_buffer(), np.uint64)
                 spot = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                hit = np.zeros(len(known), np.int64)
-                hit[spot[known[spot] == own]] = 1
-                common = np.add.reduceat(hit[place], at[:-1])
-                linked = start + np.flatnonzero((common * 100 >= (len(own) + np.diff(at) - common) * percent) & (label[start:middle] != label[i]))
+                spot = spot[known[spot] == own]
+                common = np.bincount(holder[spread(first[spot], holders[spot])], minlength=len(there))
+                linked = start + np.flatnonzero((common * 100 >= (len(own) + sizes - common) * percent) & (label[start:middle] != label[i]))
                 out += [(node[i], node[k]) for k in linked[np.unique(label[linked], return_index=True)[1]]]
         a, b = np.array(out, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})

@@ -24,3 +24,13 @@ def test_sets_of_the_most_different_sizes_share_a_key(percent):
 
 def test_empty_table(documents, tmp_path):
     assert near_duplicates(documents([]), str(tmp_path)).count() == 0
+
+
+def test_each_step_removes_its_shuffle_files(spark, documents, tmp_path, monkeypatch):
+    from epipanel.llm import near_duplicates as nd
+
+    setting, seen, link = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], nd._link
+    monkeypatch.setattr(nd, "_link", lambda *args: seen.append(spark.conf.get(setting)) or link(*args))
+    before = spark.conf.get(setting)
+    assert nd.near_duplicates(documents([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)]), str(tmp_path)).count() == 3
+    assert seen == ["true"] and spark.conf.get(setting) == before
