@@ -37,6 +37,26 @@ def test_ties_go_to_the_simpler_model(spark):
     assert forward_errors(split_rows(spark, 0.0).where("position <= 3"), ["x"], settings_grid()) == [[None] * 3] * 6
 
 
+def test_one_forest_serves_all_depths(spark, monkeypatch):
+    from epipanel.plans import evaluation as ev
+    from epipanel.plans import model as md
+
+    rng = random.Random(4)
+    rows = [(p, x, y, 3 * x + (y > 0.4) + rng.random()) for p in range(1, 201) for x, y in [(rng.random(), rng.random())]]
+    rows = spark.createDataFrame(rows, "position long, x double, y double, label double")
+    settings, fit, grown = settings_grid((1, 3, 5), (1, 9), ForestParams(num_trees=4)), md.fit_forest, []
+    monkeypatch.setattr(md, "fit_forest", lambda known, features, params: grown.append(params.max_depth) or fit(known, features, params))
+    errors = forward_errors(rows, ["x", "y"], settings)
+    assert grown == [5] * 6
+
+    known, new = rows.where("position <= 150"), rows.where("position > 150")
+    stats = ev.collect_stats(ev.scaler_statistics(known, ["x", "y"]))
+    known, new = (md.standardized(part, stats, ["x", "y"], ["label"]) for part in (known, new))
+    for params, found in zip(settings, errors):
+        alone = fit(known, ["x", "y"], params).transform(md.assembler(["x", "y"]).transform(new))
+        assert found[2] == pytest.approx(ev.regression_metrics(alone).first()["rmse"], rel=1e-9)
+
+
 @pytest.mark.parametrize("sizes", [{"a": 9, "b": 8, "c": 40}, {"a": 3}, {}])
 def test_ranges_equal_sorted_errors(spark, tmp_path, sizes):
     rng = random.Random(5)
