@@ -148,19 +148,20 @@ def near_duplicates(docs: DataFrame, run_dir: str, width: int = 5, percent: int
     repeated = spark.sparkContext.broadcast(sketch)
 
     def asked(table: pa.Table):
-        return [(*x[:4], x[4][keep], x[5][keep]) for x in given(table["text"]) for keep in [repeated.value(x[4])]]
+        return ((*x[:4], x[4][keep], x[5][keep]) for x in given(table["text"]) for keep in [repeated.value(x[4])])
 
     def keys(table: pa.Table):
-        parts = asked(table)
-        found = np.concatenate([x[4] for x in parts] + [x[3].astype(np.uint64) for x in parts])
-        node = np.concatenate([x[3][x[5]] for x in parts] + [x[3] for x in parts])
+        # Shingles take far more memory than the keys, and are not held here.
+        parts = [(node, key, node[owner]) for _, _, _, node, key, owner in asked(table)]
+        found = np.concatenate([x[1] for x in parts] + [x[0].astype(np.uint64) for x in parts])
+        node = np.concatenate([x[2] for x in parts] + [x[0] for x in parts])
         order = np.argsort(found, kind="stable")
         new = np.flatnonzero(np.diff(found[order], prepend=~found[order[:1]]) != 0)
         chunk = np.full(len(new), table["chunk"][0].as_py(), np.int64)
         return found[order[new]], np.minimum.reduceat(node[order], new), np.minimum.reduceat(~node[order], new), chunk
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
-        parts, told = asked(table), lookup.answers_of(answers)
+        parts, told = list(asked(table)), lookup.answers_of(answers)
         names = np.unique(np.concatenate([x[4] for x in parts] + [x[3].astype(np.uint64) for x in parts]))
         n, nodes, shingles, regions, pivot, parity, seen = [], [], [], [], [], [], set()
         for _, found, at, node, key, owner in parts:

@@ -34,3 +34,24 @@ def test_each_step_removes_its_shuffle_files(spark, documents, tmp_path, monkeyp
     before = spark.conf.get(setting)
     assert nd.near_duplicates(documents([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)]), str(tmp_path)).count() == 3
     assert seen == ["true"] and spark.conf.get(setting) == before
+
+
+def test_shingles_of_a_chunk_take_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from epipanel.llm.similar_sets import shingle_sets
+    from epipanel.llm.words import text_of
+
+    column = pa.array([" ".join(f"w{i * 300 + k}" for k in range(300)) for i in range(3_500)])
+    size = column.nbytes
+    assert size > 7_000_000
+    tracemalloc.start()
+    try:
+        for _, part in text_of(column).parts():
+            shingle_sets(part, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * size
