@@ -40,6 +40,19 @@ def test_lines_with_surplus_fields_are_listed_once(spark, tmp_path):
     assert [r.text for r in rows if r.error] == ["2024-01-06;24,0;1"]
 
 
+def test_many_small_uploads_share_tasks(spark, tmp_path, monkeypatch):
+    from epipanel.jobs import requests
+
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    (tmp_path / "uploads").mkdir()
+    for k in range(64 * cores):
+        write_text(tmp_path / "uploads" / f"req-{k:05}.csv", ["Data Medicao;TEMP. MEDIA DO DIA (°C)", "2024-01-05;23,4"])
+    monkeypatch.setattr(requests, "new_run_dir", lambda spark, job: str(tmp_path / job))
+    assert requests.load_request_uploads(spark, str(tmp_path / "uploads")).count() == 64 * cores
+    # Each task writes one file.
+    assert len(list(tmp_path.glob("load_request_uploads/lines/part-*"))) <= cores + 1
+
+
 def test_attributes_load_typed(spark, tmp_path):
     write_text(tmp_path / "ips.csv", ["NOME,codigo_ibge,ips_geral,saneamento_pct", '"Alfa, a",3170107,61.5,"45,2"'])
     r = load_table(spark, str(tmp_path / "ips.csv"), "municipalities").first()
